@@ -35,13 +35,15 @@ def clean_shipments(shipments: DataFrame, as_of: datetime = params.DEFAULT_AS_OF
     """One row per shipment_id with missing basics filled.
 
     Among records of one id the latest ship date wins, then the latest delivery date, then the
-    largest weight (NULL lowest). The filter on ``row_number() = 1`` lets Spark insert a
+    largest weight (NULL lowest); any remaining tie is broken by the other columns so the
+    choice is deterministic. The filter on ``row_number() = 1`` lets Spark insert a
     per-partition group limit before the shuffle on shipment_id, so repeats are dropped map-side.
     """
+    ranked = ("shipment_date", "delivery_date", "weight")
     latest_first = Window.partitionBy("shipment_id").orderBy(
-        F.col("shipment_date").desc_nulls_last(),
-        F.col("delivery_date").desc_nulls_last(),
-        F.col("weight").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in ranked],
+        # Remaining columns only break ties, so a recomputed task keeps the same record.
+        *[F.col(c).asc_nulls_first() for c in SHIPMENT_COLUMNS if c not in ranked and c != "shipment_id"],
     )
     return (
         shipments.withColumn("_pick", F.row_number().over(latest_first))
@@ -153,6 +155,8 @@ def enrich_shipments(shipments: DataFrame, as_of: datetime = params.DEFAULT_AS_O
 def attach_weather(features: DataFrame, weather: DataFrame) -> DataFrame:
     """Attach the day's reported weather at the origin city, falling back to the shipment's own.
 
+    Adds ``weather_day`` (UTC ship date) and ``weather_source``; replaces ``weather_condition``.
+
     Weather reports are first reduced to one value per (city key, day): the alphabetically
     first normalized condition. That reduction is an aggregate, so repeated reports can never
     multiply shipments, and the join is a plain equi-join on (city key, day).
@@ -167,11 +171,11 @@ def attach_weather(features: DataFrame, weather: DataFrame) -> DataFrame:
         .agg(F.min("_w_cond").alias("_w_cond"))
     )
     keyed = features.withColumns(
-        {"shipment_day": F.to_date("shipment_date"), "_s_city": F.lower(F.trim("origin_city"))}
+        {"weather_day": F.to_date("shipment_date"), "_s_city": F.lower(F.trim("origin_city"))}
     )
     joined = keyed.join(
         reports,
-        (keyed["_s_city"] == reports["_w_city"]) & (keyed["shipment_day"] == reports["_w_day"]),
+        (keyed["_s_city"] == reports["_w_city"]) & (keyed["weather_day"] == reports["_w_day"]),
         "left",
     )
     return joined.withColumns(
@@ -184,5 +188,6 @@ def attach_weather(features: DataFrame, weather: DataFrame) -> DataFrame:
 
 def weather_join(shipments: DataFrame, weather: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) -> DataFrame:
     return attach_weather(enriched(shipments, as_of), weather).select(
-        "shipment_id", "origin_city", "shipment_day", "weather_condition", "weather_source"
+        "shipment_id", "origin_city", F.col("weather_day").alias("shipment_day"), "weather_condition",
+        "weather_source",
     )
