@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.columns import pair_label
+from freightlens.functions.frames import attach_row
 
 ROUTE_METRICS = ("shipment_count", "avg_transit_time", "on_time_rate", "avg_delay_hours")
 
@@ -67,7 +68,7 @@ def worst_routes(features: DataFrame, min_share: float = 0.001) -> DataFrame:
     total = features.agg(F.count(F.lit(1)).alias("_total"))
     return (
         route_stats(features)
-        .crossJoin(F.broadcast(total))
+        .transform(lambda d: attach_row(d, total))
         .filter(F.col("shipment_count") >= F.lit(min_share) * F.col("_total"))
         .drop("_total")
         .orderBy(

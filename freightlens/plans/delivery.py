@@ -9,9 +9,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightlens import params
+from freightlens.functions.frames import attach_row
 from freightlens.operators import cleaning, performance, quality
 from freightlens.plans.common import features, table
 from freightlens.session import new_work_path
@@ -163,4 +163,4 @@ def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     f = features(spark, data_dir)
     overall = performance.on_time_rate(f).withColumnRenamed("shipment_count", "all_shipments")
-    return performance.service_performance(f).crossJoin(F.broadcast(overall))
+    return attach_row(performance.service_performance(f), overall)
