@@ -59,7 +59,7 @@ def pipeline(spec: ModelSpec, estimator) -> Pipeline:
         ohe_out = [f"_ohe_{c}" for c in spec.categoricals]
         stages.append(StringIndexer(inputCols=spec.cat_columns, outputCols=idx_out, handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCols=idx_out, outputCols=ohe_out, dropLast=False, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx_out, outputCols=ohe_out, dropLast=False, handleInvalid="error"))
         vec_inputs += ohe_out
     stages.append(VectorAssembler(inputCols=vec_inputs, outputCol="features"))
     stages.append(estimator)
