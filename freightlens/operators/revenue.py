@@ -105,14 +105,3 @@ def capacity_utilization(clean: DataFrame, capacity: DataFrame) -> DataFrame:
         F.col("utilization").desc_nulls_last()
     )
 
-
-def planned_capacity(clean: DataFrame, headroom: float = 1.25) -> DataFrame:
-    """A lane-week capacity plan derived from history: the lane's mean weekly volume times headroom.
-
-    Used when no planning table is supplied; it grows with the shipment history it is built from.
-    """
-    counts = lane_week_counts(clean)
-    lane_mean = counts.groupBy(*LANE).agg(F.avg("shipment_count").alias("_mean"))
-    return null_safe_join(counts.select(*LANE, "week_year", "week_of_year"), lane_mean, LANE).select(
-        *LANE, "week_year", "week_of_year", F.ceil(F.col("_mean") * F.lit(headroom)).cast("double").alias("capacity")
-    )

@@ -138,28 +138,25 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.correlation_matrix(features(spark, data_dir))
 
 
-def performance_report_tables(spark: SparkSession, data_dir: str, with_weather: bool = True) -> dict[str, DataFrame]:
+def performance_tables(features_df: DataFrame, weather: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every section of the delivery performance report, as lazy DataFrames."""
-    f = features(spark, data_dir)
     report = {
-        "on_time_rate": performance.on_time_rate(f),
-        "service_performance": performance.service_performance(f),
-        "busiest_routes": performance.busiest_routes(f),
-        "worst_routes": performance.worst_routes(f),
-        "monthly_trend": performance.performance_trend(f, "month"),
-        "vehicle_utilization": performance.vehicle_utilization(f),
+        "on_time_rate": performance.on_time_rate(features_df),
+        "service_performance": performance.service_performance(features_df),
+        "busiest_routes": performance.busiest_routes(features_df),
+        "worst_routes": performance.worst_routes(features_df),
+        "monthly_trend": performance.performance_trend(features_df, "month"),
+        "vehicle_utilization": performance.vehicle_utilization(features_df),
     }
-    if with_weather:
-        report["weather_impact"] = performance.weather_performance(
-            cleaning.attach_weather(f, table(spark, data_dir, "weather"))
-        )
+    if weather is not None:
+        report["weather_impact"] = performance.weather_performance(cleaning.attach_weather(features_df, weather))
     return report
 
 
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline of the delivery performance report: one row per service level with the overall rate.
 
-    The remaining sections are available from :func:`performance_report_tables`.
+    The remaining sections are available from :func:`performance_tables`.
     """
     f = features(spark, data_dir)
     overall = performance.on_time_rate(f).withColumnRenamed("shipment_count", "all_shipments")

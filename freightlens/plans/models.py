@@ -44,36 +44,36 @@ def _gbt(label: str, iterations: int = 100, depth: int = 5) -> GBTRegressor:
 
 # ---------------------------------------------------------------- transit time
 
-def transit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_rows(features_df: DataFrame) -> DataFrame:
     """Delivered shipments with plausible transit time, distance and weight."""
-    f = features(spark, data_dir)
-    return f.filter(
+    return features_df.filter(
         (F.col("transit_time_hours") > 0) & (F.col("transit_time_hours") <= 1000)
         & F.col("distance_miles").between(0, 10000) & F.col("weight").between(0, 1000)
     )
 
 
-def _transit_fit(spark: SparkSession, data_dir: str, estimator):
-    rows = transit_rows(spark, data_dir).withColumn("_train", ml.in_training_split("shipment_id"))
+def fit_transit(features_df: DataFrame, estimator):
+    """Fit a transit model on the training side of the split; returns (model, rows with ``_train``)."""
+    rows = transit_rows(features_df).withColumn("_train", ml.in_training_split("shipment_id"))
     model = ml.fit(rows.filter("_train"), TRANSIT, estimator)
     return model, rows
 
 
-def _transit_test(model, rows: DataFrame) -> DataFrame:
+def transit_test_predictions(model, rows: DataFrame) -> DataFrame:
     scored = ml.score(model, rows.filter(~F.col("_train")), TRANSIT, "predicted_transit_time")
     return scored.select("shipment_id", "transit_time_hours", "predicted_transit_time")
 
 
 def transit_model(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 10) -> DataFrame:
     """Held-out transit-time predictions of a random forest (100 trees, depth 10)."""
-    model, rows = _transit_fit(spark, data_dir, _forest("transit_time_hours", trees, depth))
-    return _transit_test(model, rows)
+    model, rows = fit_transit(features(spark, data_dir), _forest("transit_time_hours", trees, depth))
+    return transit_test_predictions(model, rows)
 
 
 def transit_gbt(spark: SparkSession, data_dir: str, iterations: int = 100, depth: int = 5) -> DataFrame:
     """Held-out transit-time predictions of gradient-boosted trees (100 iterations, depth 5)."""
-    model, rows = _transit_fit(spark, data_dir, _gbt("transit_time_hours", iterations, depth))
-    return _transit_test(model, rows)
+    model, rows = fit_transit(features(spark, data_dir), _gbt("transit_time_hours", iterations, depth))
+    return transit_test_predictions(model, rows)
 
 
 def transit_tuning(spark: SparkSession, data_dir: str, model_type: str = "rf", folds: int = 3) -> DataFrame:
@@ -82,7 +82,7 @@ def transit_tuning(spark: SparkSession, data_dir: str, model_type: str = "rf", f
     Returns one row per setting with its mean cross-validated RMSE; ``best`` marks the lowest.
     Encodings are refitted inside each fold, on that fold's training rows.
     """
-    rows = transit_rows(spark, data_dir).filter(ml.in_training_split("shipment_id"))
+    rows = transit_rows(features(spark, data_dir)).filter(ml.in_training_split("shipment_id"))
     prepared = ml.prepare(rows, TRANSIT).filter(ml.complete(rows, TRANSIT))
     if model_type == "rf":
         est = _forest("transit_time_hours")
@@ -96,7 +96,11 @@ def transit_tuning(spark: SparkSession, data_dir: str, model_type: str = "rf", f
         estimator=ml.pipeline(TRANSIT, est), estimatorParamMaps=grid, numFolds=folds, seed=SEED, parallelism=4,
         evaluator=RegressionEvaluator(labelCol="transit_time_hours", predictionCol="prediction", metricName="rmse"),
     )
-    fitted = cv.fit(prepared)
+    prepared = prepared.persist()
+    try:
+        fitted = cv.fit(prepared)
+    finally:
+        prepared.unpersist()
     results = [(model_type, int(p[size_param]), int(p[est.maxDepth]), float(m)) for p, m in zip(grid, fitted.avgMetrics)]
     best = min(r[3] for r in results)
     out = [(*r, r[3] == best) for r in results]
@@ -112,15 +116,16 @@ def transit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each encoded input of the transit forest (numeric name or 'column=value')."""
-    model, _ = _transit_fit(spark, data_dir, _forest("transit_time_hours", 100, 10))
+    model, _ = fit_transit(features(spark, data_dir), _forest("transit_time_hours", 100, 10))
     pairs = ml.feature_importances(model, TRANSIT)
     return spark.createDataFrame(pairs, "feature string, importance double")
 
 
 def predict_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit time and arrival predicted for shipments not yet delivered."""
-    model, _ = _transit_fit(spark, data_dir, _forest("transit_time_hours", 100, 10))
-    open_shipments = features(spark, data_dir).filter(F.col("delivery_date").isNull())
+    f = features(spark, data_dir)
+    model, _ = fit_transit(f, _forest("transit_time_hours", 100, 10))
+    open_shipments = f.filter(F.col("delivery_date").isNull())
     scored = ml.score(model, open_shipments, TRANSIT, "predicted_transit_time")
     arrival = F.timestamp_micros(
         F.unix_micros("shipment_date") + (F.col("predicted_transit_time") * F.lit(3.6e9)).cast("long")
@@ -128,10 +133,12 @@ def predict_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("shipment_id", "predicted_transit_time", arrival.alias("predicted_delivery_date"))
 
 
-def transit_report_tables(spark: SparkSession, data_dir: str, model_type: str = "rf") -> dict[str, DataFrame]:
+def transit_report_tables(features_df: DataFrame, model_type: str = "rf") -> dict[str, DataFrame]:
+    """Model type, held-out metrics, feature importances and ten sample predictions."""
+    spark = features_df.sparkSession
     est = _forest("transit_time_hours", 100, 10) if model_type == "rf" else _gbt("transit_time_hours")
-    model, rows = _transit_fit(spark, data_dir, est)
-    test = _transit_test(model, rows)
+    model, rows = fit_transit(features_df, est)
+    test = transit_test_predictions(model, rows)
     return {
         "metrics": ml.regression_summary(test, "transit_time_hours", "predicted_transit_time")
         .withColumn("model_type", F.lit(model_type)),
@@ -143,14 +150,14 @@ def transit_report_tables(spark: SparkSession, data_dir: str, model_type: str =
 
 def transit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model type and held-out metrics of the transit forest (one row)."""
-    return transit_report_tables(spark, data_dir)["metrics"].select("model_type", "n", "rmse", "r2", "mae")
+    return transit_report_tables(features(spark, data_dir))["metrics"].select("model_type", "n", "rmse", "r2", "mae")
 
 
 # ---------------------------------------------------------------- zones, hubs, segments
 
-def delivery_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def zones_of(clean_df: DataFrame, k: int = 10) -> DataFrame:
     """K-means delivery zones over destination coordinates, with each zone's centre."""
-    pts = clean(spark, data_dir).filter(F.col("destination_lat").isNotNull() & F.col("destination_lon").isNotNull())
+    pts = clean_df.filter(F.col("destination_lat").isNotNull() & F.col("destination_lon").isNotNull())
     pts = pts.select("shipment_id", "destination_lat", "destination_lon")
     _, out, sil = ml.stable_kmeans(pts, ["destination_lat", "destination_lon"], k, cluster_col="zone_id")
     return out.select(
@@ -160,6 +167,11 @@ def delivery_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     )
 
 
+def delivery_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """K-means delivery zones over destination coordinates, with each zone's centre."""
+    return zones_of(clean(spark, data_dir), k)
+
+
 def hub_locations(spark: SparkSession, data_dir: str, num_hubs: int = 5) -> DataFrame:
     """Candidate hub sites: k-means centres of facility coordinates."""
     fac = table(spark, data_dir, "facilities").filter(
@@ -173,8 +185,9 @@ def hub_locations(spark: SparkSession, data_dir: str, num_hubs: int = 5) -> Data
 Z_COLUMNS = [f"z_{m}" for m in customers.CUSTOMER_METRICS]
 
 
-def _segments(spark: SparkSession, data_dir: str, k: int):
-    metrics = customers.customer_metrics(features(spark, data_dir))
+def segments_of(features_df: DataFrame, k: int = 4):
+    """(customer metrics, per-customer cluster rows, silhouette) of a k-means over z-scores."""
+    metrics = customers.customer_metrics(features_df)
     scaled = customers.customer_scaling(metrics)
     pts = scaled.filter(ml.complete(scaled, ml.ModelSpec(None, tuple(Z_COLUMNS))))
     _, out, sil = ml.stable_kmeans(pts, Z_COLUMNS, k, cluster_col="cluster")
@@ -183,24 +196,29 @@ def _segments(spark: SparkSession, data_dir: str, k: int):
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """K-means segments of customers over their standardized profile."""
-    _, out, sil = _segments(spark, data_dir, k)
+    _, out, sil = segments_of(features(spark, data_dir), k)
     return out.select("customer_id", "cluster", F.lit(sil).cast("double").alias("silhouette"))
 
 
-def segmentation_report(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Every customer's segment with the segment's average profile and the clustering silhouette."""
-    metrics, out, sil = _segments(spark, data_dir, k)
+def segmentation_tables(features_df: DataFrame, k: int = 4) -> dict[str, DataFrame]:
+    metrics, out, sil = segments_of(features_df, k)
     assigned = metrics.join(out.select("customer_id", "cluster"), "customer_id")
     profiles = customers.segment_profiles(assigned)
-    return out.select("customer_id", "cluster").join(profiles, "cluster").withColumn(
-        "silhouette", F.lit(sil).cast("double")
-    )
+    return {
+        "assignments": out.select("customer_id", "cluster", F.lit(sil).cast("double").alias("silhouette")),
+        "profiles": profiles,
+    }
 
 
-def zone_report_tables(spark: SparkSession, data_dir: str, k: int = 10) -> dict[str, DataFrame]:
-    zones = delivery_zones(spark, data_dir, k)
-    f = features(spark, data_dir)
-    zoned = f.join(zones.select("shipment_id", F.col("zone_id").cast("string").alias("zone")), "shipment_id")
+def segmentation_report(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Every customer's segment with the segment's average profile and the clustering silhouette."""
+    t = segmentation_tables(features(spark, data_dir), k)
+    return t["assignments"].join(t["profiles"], "cluster")
+
+
+def zone_report_tables(features_df: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    zones = zones_of(features_df, k)
+    zoned = features_df.join(zones.select("shipment_id", F.col("zone_id").cast("string").alias("zone")), "shipment_id")
     summary = zones.agg(
         F.first("silhouette").alias("silhouette"),
         F.count_distinct("zone_id").alias("delivery_zones_created"),
@@ -214,14 +232,14 @@ def zone_report_tables(spark: SparkSession, data_dir: str, k: int = 10) -> dict[
 
 
 def zone_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Zone plan per k-means zone: stops, sequenced stops, allocated vehicles and clustering quality."""
-    t = zone_report_tables(spark, data_dir, k)
+    """Zone plan per k-means zone: allocated vehicles with the clustering quality and zone counts."""
+    t = zone_report_tables(features(spark, data_dir), k)
     s = t["summary"].select("silhouette", "delivery_zones_created", "average_locations_per_zone")
     return attach_row(t["vehicle_allocation"], s)
 
 
-def network_report(spark: SparkSession, data_dir: str, num_hubs: int = 5, min_savings: float = 100000.0) -> DataFrame:
-    """Network summary per hub: k-means hub centres, and per existing hub its routed savings."""
+def network_report(spark: SparkSession, data_dir: str, min_savings: float = 100000.0) -> DataFrame:
+    """Network summary per hub: routed shipments, distance and cost saved, and whether recommended."""
     hubs = network.hubs_from_facilities(table(spark, data_dir, "facilities"))
     savings = network.hub_savings(network.nearest_hub(clean(spark, data_dir), hubs))
     per_hub = savings.groupBy("nearest_hub_id").agg(
@@ -314,11 +332,16 @@ MAINTENANCE = ml.ModelSpec(
 )
 
 
+def maintenance_predictions(readings: DataFrame) -> DataFrame:
+    """Vehicle usage rows with a forest's predicted miles until next service (``prediction``)."""
+    usage = fleet.vehicle_usage(readings)
+    model = ml.fit(usage, MAINTENANCE, _forest("miles_until_next_service", 100, 5))
+    return ml.score(model, usage, MAINTENANCE, "prediction")
+
+
 def maintenance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miles until next service per reading, from a forest trained on complete readings."""
-    usage = fleet.vehicle_usage(table(spark, data_dir, "vehicle_readings"))
-    model = ml.fit(usage, MAINTENANCE, _forest("miles_until_next_service", 100, 5))
-    return ml.score(model, usage, MAINTENANCE, "prediction").select(
+    return maintenance_predictions(table(spark, data_dir, "vehicle_readings")).select(
         "vehicle_id", "date", "miles_until_next_service", "prediction"
     )
 
