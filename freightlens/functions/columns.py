@@ -55,14 +55,9 @@ def pair_label(a: str | Column, b: str | Column) -> Column:
     return F.concat(label_or_unknown(a), F.lit(" to "), label_or_unknown(b))
 
 
-def round_half_up_1(c: str | Column) -> Column:
-    """Round half away from zero to one decimal and render with exactly one decimal."""
-    return F.format_number(F.round(col_or(c), 1), 1).cast("string")
-
-
 def fixed1(c: str | Column) -> Column:
     """Render a number rounded half away from zero to one decimal, without grouping separators."""
-    return F.format_string("%.1f", F.round(col_or(c).cast("decimal(38,10)"), 1))
+    return F.format_string("%.1f", F.round(col_or(c), 1))
 
 
 def all_not_null(cols: Iterable[str]) -> Column:
