@@ -175,11 +175,11 @@ def correlation_matrix(features: DataFrame, columns=DEFAULT_CORRELATION_COLUMNS)
             x, y = F.col(b), F.col(a)
             n = F.regr_count(y, x)
             defined = (n >= 2) & (F.regr_sxx(y, x) > 0) & (F.regr_syy(y, x) > 0)
-            value = F.lit(1.0) if i == j else F.try_divide(
+            value = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(
                 F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-            )
-            r = F.when(defined, value)
-            aggs += [F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias(f"r_{i}_{j}"), n.alias(f"n_{i}_{j}")]
+            )))
+            # greatest/least skip NULLs, so the clamp stays inside the defined branch.
+            aggs += [F.when(defined, value).alias(f"r_{i}_{j}"), n.alias(f"n_{i}_{j}")]
             entries.append((a, b, i, j))
             if i != j:
                 entries.append((b, a, i, j))
