@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    The one-row side has a proven size bound, so it is broadcast; the equi-join on a constant
-    key keeps the plan a broadcast hash join rather than a Cartesian product.
+    Each column becomes a scalar subquery: Spark evaluates the aggregate once (merging
+    subqueries over the same plan) and inlines the values, so no join, and no Cartesian
+    product, appears in the plan.
     """
-    left = df.withColumn("_one", F.lit(1))
-    right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
-    return left.join(right, "_one").drop("_one")
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -35,15 +35,15 @@ def clean_shipments(shipments: DataFrame, as_of: datetime = params.DEFAULT_AS_OF
     """One row per shipment_id with missing basics filled.
 
     Among records of one id the latest ship date wins, then the latest delivery date, then the
-    largest weight (NULL lowest); any remaining tie is broken by the other columns so the
-    choice is deterministic. The filter on ``row_number() = 1`` lets Spark insert a
+    largest weight (NULL lowest). Records still tied are repeats of one record, so any of them
+    may be kept; ordering by nothing else keeps the scan pruned to the columns a query uses
+    (ordering by every column would force all 36 to be read). The filter on ``row_number() = 1`` lets Spark insert a
     per-partition group limit before the shuffle on shipment_id, so repeats are dropped map-side.
     """
-    ranked = ("shipment_date", "delivery_date", "weight")
     latest_first = Window.partitionBy("shipment_id").orderBy(
-        *[F.col(c).desc_nulls_last() for c in ranked],
-        # Remaining columns only break ties, so a recomputed task keeps the same record.
-        *[F.col(c).asc_nulls_first() for c in SHIPMENT_COLUMNS if c not in ranked and c != "shipment_id"],
+        F.col("shipment_date").desc_nulls_last(),
+        F.col("delivery_date").desc_nulls_last(),
+        F.col("weight").desc_nulls_last(),
     )
     return (
         shipments.withColumn("_pick", F.row_number().over(latest_first))

@@ -19,13 +19,7 @@ CLEAN_CTE = (
     "clean AS (SELECT "
     + ", ".join(_FILLED.get(f.name, f.name) for f in SHIPMENTS.fields)
     + """ FROM (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY shipment_date DESC NULLS LAST,
-          delivery_date DESC NULLS LAST, weight DESC NULLS LAST, """
-    + ", ".join(
-        f"{f.name} ASC NULLS FIRST"
-        for f in SHIPMENTS.fields
-        if f.name not in ("shipment_id", "shipment_date", "delivery_date", "weight")
-    )
-    + """) AS _pick FROM shipments) WHERE _pick = 1)"""
+          delivery_date DESC NULLS LAST, weight DESC NULLS LAST) AS _pick FROM shipments) WHERE _pick = 1)"""
 )
 
 FEATURE_SELECT = """
