@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from freightlens import params
 from freightlens.functions.columns import lookup, pair_label
 from freightlens.functions.frames import attach_row
+from freightlens.session import reuse
 
 COST_COLUMNS = [
     "shipment_id", "service_level", "origin_city", "destination_city", "vehicle_type", "distance_miles",
@@ -147,7 +148,13 @@ def cost_report(costs: DataFrame) -> DataFrame:
 
 
 def cost_actions(costs: DataFrame, route_limit: int = 5, utilization_floor: float = 0.6) -> DataFrame:
-    """Recommendations: downgrade premium services, fill underused vehicle types, review costly pairs."""
+    """Recommendations: downgrade premium services, fill underused vehicle types, review costly pairs.
+
+    The three breakdowns read one checkpointed projection of the costs instead of each
+    re-scanning and re-cleaning the shipments.
+    """
+    costs = reuse(costs.select("service_level", "vehicle_type", "origin_city", "destination_city",
+                               "distance_miles", "weight_utilization", "total_cost"))
     by_service = cost_by_service(costs)
     cheapest = by_service.agg(F.min("avg_cost").alias("_cheapest"))
     service = (

@@ -1,10 +1,11 @@
 """Daily demand series per origin region and inventory usage per product and warehouse.
 
-The calendar is built with ``sequence`` and ``explode`` from the series' own first and last
-day (a one-row aggregate joined to the regions), never from driver-side loops. Lags are
-equi-joins on (region, day - n) against the series itself, which Spark plans as shuffled or
-broadcast joins by size, instead of windows keyed only by region: a region is a hot key by
-nature, and a join keyed by (region, day) spreads one region over many tasks.
+Shipments are reduced to (region, day) counts in one pass (one scan, map-side combine). Those
+counts are checkpointed, so the calendar bounds, the region list and the gap-free grid all
+read the small table instead of re-scanning shipments. The calendar is built with ``sequence``
+and ``explode``, never with driver-side loops. Lags use ``lag`` over each region's dense
+calendar. That window holds one row per region and day, so its partitions are bounded by the
+calendar length, not by shipment volume.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.frames import attach_row
+from freightlens.session import reuse
 
 LAGS = (1, 7, 30)
 EPOCH = "1970-01-01 00:00:00+00:00"
@@ -34,7 +36,7 @@ def daily_demand(clean: DataFrame) -> DataFrame:
     valid = clean.filter(
         F.col("origin_region").isNotNull() & (F.col("shipment_date") >= F.lit(EPOCH).cast("timestamp"))
     ).select("origin_region", F.to_date("shipment_date").alias("day"))
-    counts = valid.groupBy("origin_region", "day").agg(F.count(F.lit(1)).alias("daily_shipments"))
+    counts = reuse(valid.groupBy("origin_region", "day").agg(F.count(F.lit(1)).alias("daily_shipments")))
     bounds = counts.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
     regions = counts.select("origin_region").distinct()
     grid = attach_row(regions, bounds).select(
@@ -48,39 +50,49 @@ def daily_demand(clean: DataFrame) -> DataFrame:
     )
 
 
-def _lagged(series: DataFrame, n: int, value: str = "daily_shipments") -> DataFrame:
-    return series.select(
-        "origin_region", F.date_add("day", n).alias("day"), F.col(value).alias(f"shipments_lag_{n}")
-    )
+def _by_day():
+    return Window.partitionBy("origin_region").orderBy("day")
 
 
 def demand_lags(daily: DataFrame) -> DataFrame:
-    """Shipments 1, 7 and 30 days earlier; 0 before the calendar starts."""
-    out = daily.select("origin_region", "day", "daily_shipments")
-    for n in LAGS:
-        out = out.join(_lagged(daily, n), ["origin_region", "day"], "left").withColumn(
-            f"shipments_lag_{n}", F.coalesce(F.col(f"shipments_lag_{n}"), F.lit(0)).cast("bigint")
-        )
-    return out
+    """Shipments 1, 7 and 30 days earlier; 0 before the calendar starts.
+
+    On the gap-free calendar the n-th previous row is exactly n days earlier.
+    """
+    return daily.select(
+        "origin_region", "day", "daily_shipments",
+        *[F.lag("daily_shipments", n, 0).over(_by_day()).cast("bigint").alias(f"shipments_lag_{n}") for n in LAGS],
+    )
 
 
 def demand_horizon(daily: DataFrame, forecast_days: int = 30) -> DataFrame:
     """Feature rows for each region and the next ``forecast_days`` days after the calendar ends.
 
     A lag reads the region's history when that day is in the calendar, else the region's mean.
+    Each region's last ``max(LAGS)`` days are gathered into one map (bounded by the lag length),
+    so the horizon is built from one small aggregate, without joins back to the history.
     """
-    last = daily.agg(F.max("day").alias("_last"))
-    means = daily.groupBy("origin_region").agg(F.avg("daily_shipments").alias("_mean"))
-    future = attach_row(means, last).select(
-        "origin_region", "_mean",
+    depth = max(LAGS)
+    recent = daily.withColumn("_last", F.max("day").over(Window.partitionBy("origin_region"))).groupBy(
+        "origin_region"
+    ).agg(
+        F.first("_last").alias("_last"),
+        F.avg("daily_shipments").alias("_mean"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("day") > F.date_sub("_last", depth), F.struct("day", "daily_shipments")))
+        ).alias("_recent"),
+    )
+    future = recent.select(
+        "origin_region", "_mean", "_recent",
         F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", forecast_days))).alias("day"),
     )
-    out = future
-    for n in LAGS:
-        out = out.join(_lagged(daily, n), ["origin_region", "day"], "left").withColumn(
-            f"shipments_lag_{n}", F.coalesce(F.col(f"shipments_lag_{n}").cast("double"), F.col("_mean"))
+    lags = {
+        f"shipments_lag_{n}": F.coalesce(
+            F.try_element_at("_recent", F.date_sub("day", n)).cast("double"), F.col("_mean")
         )
-    return out.withColumns(calendar_columns()).select(
+        for n in LAGS
+    }
+    return future.withColumns(lags).withColumns(calendar_columns()).select(
         "origin_region", "day", "day_of_week", "month", "year", "is_weekend",
         *[f"shipments_lag_{n}" for n in LAGS],
     )

@@ -62,12 +62,13 @@ def busiest_routes(features: DataFrame, top_n: int = 10) -> DataFrame:
 def worst_routes(features: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Pairs carrying at least ``min_share`` of all shipments, least punctual first.
 
-    The total is a one-row aggregate cross-joined to the pair table (a broadcast of one row),
-    never collected to the driver.
+    The total is summed from the pair table itself and attached as a scalar subquery, so both
+    read the same aggregate (its shuffle is reused) and nothing is collected to the driver.
     """
-    total = features.agg(F.count(F.lit(1)).alias("_total"))
+    pairs = route_stats(features)
+    total = pairs.agg(F.sum("shipment_count").alias("_total"))
     return (
-        route_stats(features)
+        pairs
         .transform(lambda d: attach_row(d, total))
         .filter(F.col("shipment_count") >= F.lit(min_share) * F.col("_total"))
         .drop("_total")

@@ -38,7 +38,9 @@ def pricing_rows(clean: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def fit_pricing_model(train: DataFrame, iterations: int = 100) -> PipelineModel:
-    return ml.fit(train, PRICING, GBTRegressor(labelCol="price", maxIter=iterations, maxDepth=5, seed=params.SEED))
+    estimator = GBTRegressor(labelCol="price", maxIter=iterations, maxDepth=5, seed=params.SEED,
+                             maxMemoryInMB=1024, cacheNodeIds=True)
+    return ml.fit(train, PRICING, estimator)
 
 
 def pricing_model(clean: DataFrame, capacity: DataFrame) -> DataFrame:

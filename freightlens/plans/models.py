@@ -34,12 +34,19 @@ TRANSIT = ml.ModelSpec(
 )
 
 
+# Tree learners split more nodes per pass over the data with a larger aggregation buffer, and
+# keep each row's node id cached instead of re-walking the trees; both change speed, not results.
+TREE_TUNING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
 def _forest(label: str, trees: int = 100, depth: int = 5) -> RandomForestRegressor:
-    return RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=trees, maxDepth=depth, seed=SEED)
+    return RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=trees, maxDepth=depth, seed=SEED,
+                                 **TREE_TUNING)
 
 
 def _gbt(label: str, iterations: int = 100, depth: int = 5) -> GBTRegressor:
-    return GBTRegressor(labelCol=label, featuresCol="features", maxIter=iterations, maxDepth=depth, seed=SEED)
+    return GBTRegressor(labelCol=label, featuresCol="features", maxIter=iterations, maxDepth=depth, seed=SEED,
+                        **TREE_TUNING)
 
 
 # ---------------------------------------------------------------- transit time
@@ -357,7 +364,7 @@ RISK_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def _classifier(label: str, trees: int = 100) -> RandomForestClassifier:
-    return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, seed=SEED)
+    return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, seed=SEED, **TREE_TUNING)
 
 
 def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

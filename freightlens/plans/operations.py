@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import compliance, demand, fleet, network, risk, tracking
 from freightlens.plans.common import clean, features, table
+from freightlens.session import reuse
 
 
 def driver_safety(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,11 @@ def trade_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = features(spark, data_dir)
+    """Breach counts by area; the weight, hazmat and trade checks share one checkpointed projection."""
+    f = reuse(features(spark, data_dir).select(
+        "shipment_id", "vehicle_type", "weight", "vehicle_max_weight", "hazmat_class", "route",
+        "origin_country", "destination_country", "commodity_code", "has_export_license",
+    ))
     return compliance.compliance_report(
         fleet.hours_of_service(table(spark, data_dir, "trips")),
         compliance.weight_violations(f),

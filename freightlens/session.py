@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -36,3 +36,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared work folder for one run's output."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage at a reliable checkpoint in the shared folder.
+
+    For jobs whose branches each need the same derived table: without it, every branch would
+    re-scan and re-shuffle the raw input (branches prune different columns, so Spark cannot
+    reuse one branch's shuffle for another). The checkpoint is eager, and a lost executor
+    re-reads the checkpoint files instead of recomputing the branch inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

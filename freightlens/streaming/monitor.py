@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import fixed1, lookup
+from freightlens.session import reuse
 from freightlens.sources.schemas import DASHBOARD, STATUS_PAYLOAD
 
 ENRICHED_COLUMNS = [
@@ -81,9 +82,11 @@ def undecodable_records(raw: DataFrame) -> DataFrame:
 
 def rolling_kpis(events: DataFrame, trailing_seconds: int = TRAILING_SECONDS) -> DataFrame:
     """Per event, its service level's KPIs over events with seconds in [t - trailing, t]."""
-    ev = events.filter(F.col("service_level").isNotNull()).withColumn(
-        "_sec", F.unix_timestamp("current_status_time")
-    )
+    # Events are read twice (per-second counts, then the join back); decode and project them once.
+    ev = reuse(events.filter(F.col("service_level").isNotNull()).select(
+        "kafka_partition", "kafka_offset", "service_level", "current_status_time", "is_delayed", "current_delay",
+        F.unix_timestamp("current_status_time").alias("_sec"),
+    ))
     per_second = ev.groupBy("service_level", "_sec").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("is_delayed").alias("_d"), F.sum("current_delay").alias("_s")
     )
