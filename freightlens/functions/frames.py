@@ -1,8 +1,14 @@
-"""DataFrame-level helpers."""
+"""DataFrame-level helpers: scalar attachment, size-checked joins and skew-safe ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Largest number of rows a join side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -13,3 +19,57 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     product, appears in the plan.
     """
     return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to an aggregated ``small`` side whose keys may be hot on the big side.
+
+    ``small`` is computed once (checkpointed in the shared folder) and counted. It is broadcast
+    only when it holds at most ``max_rows`` rows, so the big side is never shuffled by a hot
+    key. Beyond that bound the join is an ordinary shuffle join, in which adaptive execution
+    splits skewed key partitions.
+    """
+    from freightlens.session import reuse
+
+    small = reuse(small)
+    right = F.broadcast(small) if small.count() <= max_rows else small
+    return big.join(right, on, how)
+
+
+def rank_within(df: DataFrame, group: Sequence[str], key: Column, out: str, tie: str | None = None,
+                method: str = "row_number", ranges: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Position of each row within its group by ascending ``key`` (NULL keys last), skew-safe.
+
+    ``method`` is ``row_number`` (0-based, ``tie`` breaks ties) or ``rank`` (1-based, ties share
+    the lowest position and leave gaps). A window keyed only by the group would sort a hot group
+    in one task. Instead, each group's keys are cut into ``ranges`` at approximate quantiles (an
+    aggregate); rows are positioned within (group, range), and each range is offset by the
+    sizes of the group's earlier ranges. Equal keys always share a range, so the positions are
+    exact whatever the quantiles; the quantiles only decide how evenly the work is spread. An
+    empty ``group`` ranks over the whole frame.
+    """
+    gcols = list(group)
+    base = df.withColumn("_key", key)
+    quantiles = F.percentile_approx("_key", [i / ranges for i in range(1, ranges)], accuracy).alias("_cuts")
+    if gcols:
+        bucketed = join_small(base, base.groupBy(*gcols).agg(quantiles), gcols, "inner")
+    else:
+        bucketed = base.withColumn("_cuts", base.agg(quantiles).scalar())
+    bucketed = bucketed.withColumn(
+        "_range",
+        F.when(F.col("_key").isNull(), F.lit(ranges)).otherwise(
+            F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")), lambda c: c < F.col("_key")))
+        ),
+    ).drop("_cuts")
+    sizes = bucketed.groupBy(*gcols, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    # At most ranges + 1 rows per group, so this window is small even without a partition key.
+    earlier = Window.partitionBy(*gcols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    order = [F.col("_key").asc_nulls_last()] + ([F.col(tie).asc_nulls_first()] if tie else [])
+    within = Window.partitionBy(*gcols, "_range").orderBy(*order)
+    position = F.row_number().over(within) - 1 if method == "row_number" else F.rank().over(within)
+    result = join_small(bucketed, offsets, [*gcols, "_range"], "inner").withColumn(
+        out, (F.col("_offset") + position).cast("int")
+    )
+    return result.drop("_range", "_offset", "_key")

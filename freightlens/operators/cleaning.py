@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import hours_between, instant, safe_div
+from freightlens.functions.frames import BROADCAST_MAX_ROWS
+from freightlens.session import reuse
 from freightlens.sources.schemas import SHIPMENTS
 
 SHIPMENT_COLUMNS = [f.name for f in SHIPMENTS.fields]
@@ -114,9 +116,19 @@ def enriched(shipments: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) -> Da
     return add_features(clean_shipments(shipments, as_of))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left",
+                   small_right: bool = False) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped.
+
+    With ``small_right`` the right side (an aggregate whose keys may be hot on the left) is
+    computed once and broadcast when its row count is within the broadcast bound; otherwise it
+    is a shuffle join, where adaptive execution splits skewed keys.
+    """
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    if small_right:
+        renamed = reuse(renamed)
+        if renamed.count() <= BROADCAST_MAX_ROWS:
+            renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])
@@ -127,16 +139,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def add_route_context(features: DataFrame) -> DataFrame:
     """Attach each city pair's shipment count, mean weight and mean transit time to its rows.
 
-    NULL cities form pairs of their own. The pair statistics are a pre-aggregated table
-    joined back null-safely, so a pair holding a large share of all shipments is still
-    aggregated in parallel.
+    NULL cities form pairs of their own. The pair statistics are a pre-aggregated table joined
+    back null-safely, so a pair holding a large share of all shipments is still aggregated in
+    parallel, and the join broadcasts the pair table when its size allows.
     """
     pairs = features.groupBy("origin_city", "destination_city").agg(
         F.count(F.lit(1)).alias("total_shipments_route"),
         F.avg("weight").alias("avg_weight_route"),
         F.avg("transit_time_hours").alias("avg_transit_time_route"),
     )
-    return null_safe_join(features, pairs, ["origin_city", "destination_city"])
+    return null_safe_join(features, pairs, ["origin_city", "destination_city"], small_right=True)
 
 
 def route_context(shipments: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import safe_div
+from freightlens.functions.frames import rank_within
+from freightlens.session import reuse
 
 
 def unique_trips(trips: DataFrame) -> DataFrame:
@@ -43,8 +45,9 @@ def driver_efficiency(trips: DataFrame) -> DataFrame:
 def driver_ranking(trips: DataFrame) -> DataFrame:
     """Safety, efficiency and composite scores, ranked with gaps for ties.
 
-    Both profiles come from one aggregate per driver. The rank is a global window over one row
-    per driver (not per trip), ordered on the score rounded to 9 decimals.
+    Both profiles come from one aggregate per driver, which is checkpointed once. The rank over
+    all drivers uses ``rank_within`` (quantile ranges, ranks within a range plus the sizes of
+    the higher-scoring ranges) instead of one window over every driver in a single task.
     """
     t = unique_trips(trips)
     prof = t.groupBy("driver_id").agg(
@@ -59,8 +62,10 @@ def driver_ranking(trips: DataFrame) -> DataFrame:
         safety.alias("safety_score"),
         efficiency.alias("efficiency_score"),
     ).withColumn("composite_score", 0.6 * F.col("safety_score") + 0.4 * F.col("efficiency_score"))
-    by_score = Window.orderBy(F.round("composite_score", 9).desc_nulls_last())
-    return scored.withColumn("rank", F.rank().over(by_score).cast("int"))
+    scored = reuse(scored)
+    return rank_within(scored, [], -F.round("composite_score", 9), "rank", method="rank").select(
+        "driver_id", "safety_score", "efficiency_score", "composite_score", "rank"
+    )
 
 
 def driver_training(ranked: DataFrame, safety_threshold: float = 0.7, efficiency_threshold: float = 0.7) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import instant
-from freightlens.functions.frames import attach_row
+from freightlens.functions.frames import attach_row, join_small
 from freightlens.ml import models as ml
 from freightlens.operators import cleaning, customers, demand, fleet, network, risk
 from freightlens.plans.common import clean, features, table
@@ -421,8 +421,7 @@ def incident_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train_ids = split.filter("_train").select("shipment_id")
     train_lanes = risk.lane_incident_counts(incidents.join(train_ids, "shipment_id", "left_semi"))
     rows = (
-        labelled.join(split, "shipment_id")
-        .join(train_lanes, ["origin_region", "destination_region"], "left")
+        join_small(labelled.join(split, "shipment_id"), train_lanes, ["origin_region", "destination_region"])
         .withColumn("historical_incidents", F.coalesce(F.col("historical_incidents"), F.lit(0)).cast("double"))
         .withColumn("had_incident", F.col("had_incident").cast("double"))
     )
@@ -445,8 +444,7 @@ def _claim_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     claims = risk.unique_claims(table(spark, data_dir, "claims"))
     counts = risk.route_claim_counts(claims)
     ship = (
-        risk.add_risk_factors(clean(spark, data_dir))
-        .join(counts, "route_id", "left")
+        join_small(risk.add_risk_factors(clean(spark, data_dir)), counts, ["route_id"])
         .withColumns(
             {
                 "historical_claims": F.coalesce(F.col("historical_claims"), F.lit(0)).cast("bigint"),

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from freightlens.sources import schemas
 
 
+# ISO-8601 timestamps with microseconds and a zone offset, for text formats.
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 class SchemaMismatch(ValueError):
     """Raised when a table lacks a declared column or stores it under another type."""
 
@@ -50,17 +54,23 @@ def read_csv(
     schema: T.StructType | None = None,
     header: bool = True,
     infer_schema: bool = False,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """CSV scan with a header; declare ``schema`` in production instead of inferring."""
+    """CSV scan with a header; declare ``schema`` in production instead of inferring.
+
+    ``options`` passes reader options such as ``timestampFormat``.
+    """
     reader = spark.read.option("header", header).option("inferSchema", infer_schema and schema is None)
+    reader = reader.options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
-    """JSON-lines (default) or multi-line JSON scan."""
-    reader = spark.read.option("multiLine", multi_line)
+def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False,
+              options: dict[str, str] | None = None) -> DataFrame:
+    """JSON-lines (default) or multi-line JSON scan; ``options`` passes reader options."""
+    reader = spark.read.option("multiLine", multi_line).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -114,15 +124,17 @@ def write_stream(df: DataFrame, output_mode: str, sink_format: str, path: str |
     return writer.start(path) if path is not None else writer.start()
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet partitioned by one column.
+def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str,
+                              max_records_per_file: int = 5_000_000) -> None:
+    """Overwrite ``path`` with ``df`` as Parquet partitioned by one low-cardinality column.
 
-    Rows are clustered by the partition column first so each task writes few files
-    instead of one file per (task, partition value).
+    No shuffle by the partition column: with few values (ship years) that would send each
+    value's rows to one task. Each task writes at most one file per value it holds, split
+    at ``max_records_per_file`` rows.
     """
     (
-        df.repartition(partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_by)
         .parquet(path)
     )
@@ -136,7 +148,7 @@ def export_json(df: DataFrame, key: str, path: str | None = None) -> DataFrame:
     """
     out = df.select(
         F.col(key),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": ISO_MICROS,
                                                                 "ignoreNullFields": "true"}).alias("json"),
     )
     if path is not None:
