@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens import params
+from freightlens.session import reuse
 
 NULL_TOKEN = "(null)"
 
@@ -140,6 +141,8 @@ def stable_kmeans(points: DataFrame, coords: list[str], k: int, seed: int = para
     """K-means run to a fixed point (tolerance 0), so every point's centre is its nearest one and
     each centre is the mean of its points. Returns (model, assigned rows with centre columns,
     silhouette under squared Euclidean distance)."""
+    # Fitting, the silhouette and the returned assignments all read the points: compute them once.
+    points = reuse(points)
     assembler = VectorAssembler(inputCols=coords, outputCol="_xy")
     data = assembler.transform(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
