@@ -276,6 +276,32 @@ def demand_forecast(spark: SparkSession, data_dir: str, forecast_days: int = 30)
     return ml.score(model, horizon, DEMAND, "forecasted_shipments").select("origin_region", "day", "forecasted_shipments")
 
 
+def demand_backtest(spark: SparkSession, data_dir: str, holdout_days: int = 30) -> DataFrame:
+    """Validate the demand model: refit without the last ``holdout_days`` calendar days, forecast
+    them as a horizon, and compare its RMSE with predicting each region's training mean.
+
+    One row: model_rmse, mean_rmse and n (region-days scored).
+    """
+    daily = demand.daily_demand(clean(spark, data_dir))
+    cutoff = daily.agg(F.date_sub(F.max("day"), holdout_days).alias("_cut"))
+    daily = attach_row(daily, cutoff)
+    history = daily.filter(F.col("day") <= F.col("_cut")).drop("_cut")
+    actual = daily.filter(F.col("day") > F.col("_cut")).select("origin_region", "day", "daily_shipments")
+    lags = demand.demand_lags(history).drop("daily_shipments")
+    train = history.join(lags, ["origin_region", "day"]).withColumn("daily_shipments", F.col("daily_shipments").cast("double"))
+    model = ml.fit(train, DEMAND, _gbt("daily_shipments", 100, 5))
+    forecast = ml.score(model, demand.demand_horizon(history, holdout_days), DEMAND, "forecast")
+    means = history.groupBy("origin_region").agg(F.avg("daily_shipments").alias("_mean"))
+    scored = actual.join(forecast.select("origin_region", "day", "forecast"), ["origin_region", "day"]).join(
+        means, "origin_region"
+    )
+    return scored.agg(
+        F.sqrt(F.avg(F.pow(F.col("forecast") - F.col("daily_shipments"), 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("_mean") - F.col("daily_shipments"), 2))).alias("mean_rmse"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
 # ---------------------------------------------------------------- revenue and satisfaction
 
 REVENUE = ml.ModelSpec(
