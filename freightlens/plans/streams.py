@@ -41,12 +41,14 @@ def run_stream_monitor(spark: SparkSession, source_path: str, output_dir: str |
                        available_now: bool = True):
     """Run the monitor as a stream over status records stored as Parquet under ``source_path``.
 
-    Returns (query, dashboard path, alerts path). Outputs and the checkpoint live under
+    Returns (monitor query, quarantine query, dashboard path, alerts path, quarantine path).
+    Records that do not decode go to the quarantine store. Outputs and checkpoints live under
     ``output_dir`` (by default a new folder in the session's shared work folder).
     """
     out = output_dir or new_work_path(spark, "status_monitor")
     raw = io.read_stream(spark, "parquet", schema=schemas.STATUS_EVENTS, path=source_path)
-    dashboard, alerts_path = f"{out}/dashboard", f"{out}/alerts"
+    dashboard, alerts_path, quarantine = f"{out}/dashboard", f"{out}/alerts", f"{out}/undecodable"
     query = monitor.start_monitor(spark, raw, dashboard, alerts_path, f"{out}/checkpoint",
                                   available_now=available_now)
-    return query, dashboard, alerts_path
+    bad = monitor.start_quarantine(raw, quarantine, f"{out}/checkpoint_undecodable", available_now=available_now)
+    return query, bad, dashboard, alerts_path, quarantine

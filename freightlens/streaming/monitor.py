@@ -210,3 +210,15 @@ def start_monitor(spark: SparkSession, raw_stream: DataFrame, dashboard_path: st
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_quarantine(raw_stream: DataFrame, path: str, checkpoint_path: str, available_now: bool = False):
+    """Stream the records whose payload does not decode into ``path`` (Parquet), so bad input is
+    kept for inspection instead of failing or silently vanishing."""
+    writer = (
+        undecodable_records(raw_stream).writeStream.outputMode("append").format("parquet")
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path)

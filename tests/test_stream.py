@@ -20,9 +20,13 @@ def test_stream_matches_batch_windows_and_restart_adds_nothing(spark, sf_dir, tm
     spark.read.parquet(io.table_path(sf_dir, "status_events")).repartition(4).write.parquet(source)
     out = str(tmp_path / "monitor")
 
-    query, dashboard, alerts = streams.run_stream_monitor(spark, source, out)
+    query, bad, dashboard, alerts, quarantine = streams.run_stream_monitor(spark, source, out)
     query.awaitTermination(600)
-    assert query.exception() is None
+    bad.awaitTermination(600)
+    assert query.exception() is None and bad.exception() is None
+    raw = spark.read.parquet(io.table_path(sf_dir, "status_events"))
+    decoded = streams.stream_enrich(spark, sf_dir).count()
+    assert spark.read.parquet(quarantine).count() == raw.count() - decoded
     first = _dashboard_rows(spark, dashboard)
     assert first, "closed windows reach the dashboard"
 
@@ -38,8 +42,10 @@ def test_stream_matches_batch_windows_and_restart_adds_nothing(spark, sf_dir, tm
     closed = {k for k in batch if (latest - k[0]).total_seconds() >= 2 * 3600 + 300}
     assert closed <= set(keys)
 
-    again, _, _ = streams.run_stream_monitor(spark, source, out)
+    again, again_bad, _, _, _ = streams.run_stream_monitor(spark, source, out)
     again.awaitTermination(600)
+    again_bad.awaitTermination(600)
+    assert spark.read.parquet(quarantine).count() == raw.count() - decoded
     assert _dashboard_rows(spark, dashboard) == first
 
     alert_rows = spark.read.parquet(alerts).drop("batch_id").collect() if os.path.exists(alerts) else []
