@@ -1,11 +1,11 @@
 """Package tracking: scan timelines, anomalies, latest state and customer messages.
 
-Tracking scans are the largest table. The timeline needs one shuffle: scans are clustered by
-shipment and sorted by (event time, event id). Replayed scans are exact copies sharing an
-event id, so after that sort they are adjacent; they are dropped by comparing each scan's id
-with the previous one in the same window, and the timeline lags reuse the same partitioning
-and order, so de-duplication adds neither a shuffle nor a sort. A hot location does not
-matter here: partitions are keyed by shipment, and a shipment has a handful of scans.
+Tracking scans are the largest table. Replayed scans are exact copies sharing an event id, and
+one replayed scan may repeat a very large number of times. Replays are therefore dropped by an
+aggregate on the event id, whose map-side partial step collapses copies before anything is
+shuffled, so no task ever receives a whole copy group. The timeline is then one window per
+shipment in (event time, event id) order; a shipment has a handful of scans, and a hot
+location does not matter because partitions are keyed by shipment.
 """
 
 from __future__ import annotations
@@ -28,12 +28,8 @@ def _scan_order():
 
 
 def unique_scans(events: DataFrame) -> DataFrame:
-    """Scans with replays removed, clustered by shipment and sorted in scan order."""
-    return (
-        events.withColumn("_prev_id", F.lag("event_id").over(_scan_order()))
-        .filter(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("event_id")))
-        .drop("_prev_id")
-    )
+    """Scans with replays removed (rows equal in event_id are copies; one is kept)."""
+    return events.dropDuplicates(["event_id"])
 
 
 def tracking_timeline(events: DataFrame) -> DataFrame:

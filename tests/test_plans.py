@@ -45,9 +45,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
     ev = spark.read.parquet(io.table_path(sf_dir, "tracking_events"))
     t1 = tracking.tracking_timeline(ev).select(*tracking.TIMELINE_COLUMNS)
     t2 = tracking.tracking_timeline(ev.repartition(13)).select(*tracking.TIMELINE_COLUMNS)
-    assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
+    assert norm(t1) == norm(t2)
 
 
-def test_timeline_uses_one_shuffle(spark, sf_dir):
-    plan = _plan(operations.tracking_timeline(spark, sf_dir))
-    assert plan.count("Exchange hashpartitioning") <= 1
+def test_timeline_collapses_replays_before_shuffling(spark, sf_dir):
+    plan = _plan(operations.tracking_timeline(spark, sf_dir)).split("== Initial Plan ==")[0]
+    lines = plan.splitlines()
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(event_id" in line)
+    below = "\n".join(lines[first_exchange:])
+    assert "Aggregate" in below   # partial de-duplication runs before the shuffle by event id
+
+
+def test_timeline_with_a_huge_copy_group(spark):
+    from tests.builders import frame, ts
+    rows = [{"event_id": 7, "shipment_id": "A", "event_timestamp": ts(2025, 1, 1), "status": "At facility",
+             "location_id": "F1", "elapsed_hours": 0.0}] * 3000
+    rows.append({"event_id": 8, "shipment_id": "A", "event_timestamp": ts(2025, 1, 1, 2), "status": "In transit",
+                 "location_id": "F2", "elapsed_hours": 2.0})
+    out = tracking.tracking_timeline(frame(spark, "tracking_events", rows).repartition(8)).collect()
+    assert sorted(r["event_id"] for r in out) == [7, 8]
