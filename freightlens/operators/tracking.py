@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import fixed1, hours_between
+from freightlens.functions.frames import join_small
 
 TIMELINE_COLUMNS = [
     "event_id", "shipment_id", "event_timestamp", "status", "location_id", "prev_status", "prev_location",
@@ -84,12 +85,13 @@ def illegal_moves_in_network(timeline: DataFrame, facilities: DataFrame, include
     network. Unknown or NULL locations and statuses never match, so such scans are kept.
     """
     fac = facilities.select("facility_id", "region", (F.col("facility_type") == "hub").alias("is_hub"))
-    prev = fac.select(F.col("facility_id").alias("_pf"), F.col("region").alias("_pr"), F.col("is_hub").alias("_ph"))
-    cur = fac.select(F.col("facility_id").alias("_cf"), F.col("region").alias("_cr"), F.col("is_hub").alias("_ch"))
+    prev = fac.select(F.col("facility_id").alias("prev_location"), F.col("facility_id").alias("_pf"),
+                      F.col("region").alias("_pr"), F.col("is_hub").alias("_ph"))
+    cur = fac.select(F.col("facility_id").alias("location_id"), F.col("facility_id").alias("_cf"),
+                     F.col("region").alias("_cr"), F.col("is_hub").alias("_ch"))
     scans = timeline if include_first else timeline.filter(F.col("time_since_last_event").isNotNull())
-    joined = scans.join(prev, scans["prev_location"] == prev["_pf"], "left").join(
-        cur, scans["location_id"] == cur["_cf"], "left"
-    )
+    # A hub location holds a large share of scans: the facility side is size-checked and broadcast.
+    joined = join_small(join_small(scans, prev, ["prev_location"]), cur, ["location_id"])
     allowed = (
         F.col("status").isin(*TRACKING_STATUSES)
         & F.col("_pf").isNotNull()
