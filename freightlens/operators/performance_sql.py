@@ -67,3 +67,10 @@ FROM (
         f"SELECT '{a}' AS a, '{b}' AS b, CAST({a} AS DOUBLE) AS y, CAST({b} AS DOUBLE) AS x FROM features"
         for a in _CORR_COLUMNS for b in _CORR_COLUMNS)}
 ) GROUP BY a, b"""
+
+PERFORMANCE_REPORT_SQL = f"""{BASE}
+SELECT service_level, avg(transit_time_hours) AS avg_transit_time, avg(is_on_time) AS on_time_rate,
+       count(*) AS total_shipments,
+       (SELECT sum(is_on_time) / count(*) FROM features) AS on_time_delivery_rate,
+       (SELECT count(*) FROM features) AS all_shipments
+FROM features GROUP BY service_level"""

@@ -25,6 +25,7 @@ CASES = [
     (delivery.vehicle_utilization, P.VEHICLE_UTILIZATION_SQL),
     (delivery.weather_performance, P.WEATHER_PERFORMANCE_SQL),
     (delivery.correlation_matrix, P.CORRELATION_MATRIX_SQL),
+    (delivery.performance_report, P.PERFORMANCE_REPORT_SQL),
 ]
 
 
