@@ -64,3 +64,18 @@ def test_timeline_with_a_huge_copy_group(spark):
                  "location_id": "F2", "elapsed_hours": 2.0})
     out = tracking.tracking_timeline(frame(spark, "tracking_events", rows).repartition(8)).collect()
     assert sorted(r["event_id"] for r in out) == [7, 8]
+
+
+def test_cleaning_limits_repeats_before_shuffling(spark, sf_dir):
+    plan = _plan(delivery.clean_shipments(spark, sf_dir)).split("== Initial Plan ==")[0]
+    lines = plan.splitlines()
+    exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(shipment_id" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange:])   # map-side limit per shipment id
+
+
+def test_cleaning_with_a_huge_copy_group(spark):
+    from tests.builders import frame, shipment, ts
+    rows = [shipment(shipment_id="HOT", weight=3.0)] * 3000 + [shipment(shipment_id="HOT", weight=4.0)]
+    rows += [shipment(shipment_id="B", shipment_date=ts(2025, 1, 1))]
+    out = cleaning.clean_shipments(frame(spark, "shipments", rows).repartition(8)).collect()
+    assert sorted((r["shipment_id"], r["weight"]) for r in out) == [("B", 10.0), ("HOT", 4.0)]
