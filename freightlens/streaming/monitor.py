@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import fixed1, lookup
+from freightlens.functions.frames import join_small
 from freightlens.session import reuse
 from freightlens.sources.schemas import DASHBOARD, STATUS_PAYLOAD
 
@@ -112,7 +113,8 @@ def rolling_kpis(events: DataFrame, trailing_seconds: int = TRAILING_SECONDS) ->
             (F.col("_delay_sum") / F.col("total_shipments")).alias("avg_delay"),
         )
     )
-    return ev.join(trailing, ["service_level", "_sec"]).select(
+    # Events of a burst second share one key; the per-second side is size-checked before broadcasting.
+    return join_small(ev, trailing, ["service_level", "_sec"], "inner").select(
         "kafka_partition", "kafka_offset", "service_level", "current_status_time",
         F.col("delayed_count").cast("bigint"), F.col("total_shipments").cast("bigint"),
         "on_time_percentage", "avg_delay",
