@@ -283,3 +283,27 @@ def test_demand_calendar_is_gap_free(spark):
     horizon = rows(demand.demand_horizon(daily, 3), ["origin_region", "day"])
     assert [r["day"] for r in horizon[:3]] == [date(2025, 1, 5), date(2025, 1, 6), date(2025, 1, 7)]
     assert horizon[0]["shipments_lag_1"] == 1.0 and horizon[1]["shipments_lag_1"] == pytest.approx(0.5)
+
+
+def test_approximate_cost_percentiles_within_rank_error(spark, sf_dir):
+    from freightlens.plans import business
+
+    approx = {r["service_level"]: r for r in business.cost_quantiles_approx(spark, sf_dir).collect()}
+    costs = business.shipment_costs(spark, sf_dir).filter(F.col("total_cost").isNotNull()).collect()
+    groups = {}
+    for r in costs:
+        groups.setdefault(r["service_level"], []).append(r["total_cost"])
+    assert set(groups) == set(approx)
+    for level, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = approx[level]
+        assert row["n"] == n
+        previous = -math.inf
+        for p in (0.25, 0.5, 0.75, 0.9, 0.99):
+            v = row[f"p{int(round(p * 100))}"]
+            assert v in values and v >= previous
+            previous = v
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]   # any rank among equal values
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n
