@@ -307,3 +307,30 @@ def test_approximate_cost_percentiles_within_rank_error(spark, sf_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]   # any rank among equal values
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_hours_of_service_daily_limit_and_rest(spark):
+    trips = frame(spark, "trips", [
+        {"trip_id": 1, "driver_id": "d", "trip_start": ts(2025, 1, 1, 6), "trip_end": ts(2025, 1, 1, 18)},       # 12 h
+        {"trip_id": 2, "driver_id": "d", "trip_start": ts(2025, 1, 2, 3), "trip_end": ts(2025, 1, 2, 8)},        # 9 h rest
+        {"trip_id": 3, "driver_id": "d", "trip_start": ts(2025, 1, 3, 8), "trip_end": None},                      # no end
+        {"trip_id": 4, "driver_id": "e", "trip_start": ts(2025, 1, 1, 6), "trip_end": ts(2025, 1, 1, 17)},       # exactly 11 h
+    ])
+    out = {(r["driver_id"], r["log_date"].day): r for r in rows(fleet.hours_of_service(trips))}
+    assert out[("d", 1)]["violation"] == "daily_limit"
+    assert out[("d", 2)]["violation"] == "insufficient_rest"
+    assert out[("d", 3)]["drive_end_time"] is None and out[("d", 3)]["daily_drive_hours"] is None
+    assert out[("e", 1)]["violation"] is None
+
+
+def test_trade_rules(spark):
+    raw = frame(spark, "shipments", [
+        shipment(shipment_id="lic", origin_address="A, AA, USA", destination_address="B, BB, JPN", has_export_license=None),
+        shipment(shipment_id="held", origin_address="A, AA, USA", destination_address="B, BB, JPN", has_export_license=True),
+        shipment(shipment_id="bad", origin_address="A, AA, USA", destination_address="B, BB, MEX", commodity_code="9301.10"),
+        shipment(shipment_id="norule", origin_address="A, AA, FRA", destination_address="B, BB, ESP", commodity_code="9301.10"),
+        shipment(shipment_id="domestic", origin_address="A, AA, USA", destination_address="B, BB, USA"),
+    ])
+    got = {r["shipment_id"]: (r["export_violation"], r["import_violation"])
+           for r in rows(compliance.trade_violations(cleaning.enriched(raw), compliance.default_trade_rules(spark)))}
+    assert got == {"lic": (True, False), "held": (False, False), "bad": (False, True), "norule": (False, False)}
