@@ -334,3 +334,41 @@ def test_trade_rules(spark):
     got = {r["shipment_id"]: (r["export_violation"], r["import_violation"])
            for r in rows(compliance.trade_violations(cleaning.enriched(raw), compliance.default_trade_rules(spark)))}
     assert got == {"lic": (True, False), "held": (False, False), "bad": (False, True), "norule": (False, False)}
+
+
+def test_contract_discount_thresholds(spark):
+    from freightlens.operators import customers
+
+    ships = [shipment(shipment_id=f"a{i}", customer_id="A", service_level="Express",
+                      delivery_date=ts(2025, 3, 4), promised_delivery_date=ts(2025, 3, 5 if i < 9 else 3))
+             for i in range(10)]                                            # on-time exactly 0.9
+    ships += [shipment(shipment_id=f"b{i}", customer_id="B", service_level="Express" if i < 7 else "Standard",
+                       delivery_date=ts(2025, 3, 4), promised_delivery_date=ts(2025, 3, 5)) for i in range(10)]  # usage 0.7
+    f = cleaning.enriched(frame(spark, "shipments", ships))
+    contracts = frame(spark, "contracts", [
+        {"contract_id": "KA", "customer_id": "A", "min_shipments": 10, "target_discount": 0.1, "preferred_service": "Express",
+         "start_date": date(2025, 1, 1), "end_date": date(2025, 12, 31)},
+        {"contract_id": "KB", "customer_id": "B", "min_shipments": 10, "target_discount": 0.2, "preferred_service": "Express",
+         "start_date": date(2025, 1, 1), "end_date": date(2025, 12, 31)},
+        {"contract_id": "KC", "customer_id": "B", "min_shipments": None, "target_discount": 0.3, "preferred_service": "Express",
+         "start_date": date(2025, 1, 1), "end_date": date(2025, 12, 31)},
+    ])
+    perf = {r["contract_id"]: r for r in rows(customers.contract_performance(f, contracts))}
+    assert perf["KA"]["on_time_rate"] == pytest.approx(0.9) and perf["KA"]["earned_discount"] == pytest.approx(0.1)
+    assert perf["KB"]["preferred_service_usage"] == pytest.approx(0.7) and perf["KB"]["earned_discount"] == pytest.approx(0.2)
+    assert perf["KC"]["met_minimum"] is False and perf["KC"]["earned_discount"] == 0.0
+    weak = {r["contract_id"]: r["recommendation"] for r in rows(customers.weak_contracts(customers.contract_performance(f, contracts)))}
+    assert weak == {"KC": "renegotiate_minimum"}
+
+
+def test_maintenance_dates_truncate_toward_zero_and_bound(spark):
+    readings = spark.createDataFrame(
+        [("v", "Small Van", date(2025, 1, 1), 100.0, 2.5, 10.0),
+         ("v", "Small Van", date(2025, 1, 2), 100.0, -2.5, 10.0),
+         ("v", "Small Van", date(2025, 1, 3), 100.0, 1e9, 1.0),
+         ("v", "Small Van", date(2025, 1, 4), 100.0, 5.0, 0.0)],
+        "vehicle_id string, vehicle_type string, date date, current_mileage double, prediction double, avg_daily_mileage double",
+    ).withColumn("last_service_date", F.lit(None).cast("date"))
+    out = {r["date"].day: r["recommended_service_date"] for r in rows(fleet.maintenance_schedule(readings))}
+    assert out == {1: date(2025, 1, 1), 2: date(2025, 1, 2), 3: None, 4: None}
+    # 2.5 / 10 and -2.5 / 10 truncate to 0 days; 1e9 days is out of range; zero mileage gives NULL.
