@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from freightlens.llm.tables import documents, pack, read, unpack
 from freightlens.llm.words import slices, text_bytes, word_hashes
 
+# The lowest score of a text that counts as good.
+ACCEPTED = 0.7
 WORD_SLOTS = 1 << 16
 BINS = 16
 UPPER, DIGIT, SPACE = (np.array([test(chr(b)) and b < 128 for b in range(256)]) for test in (str.isupper, str.isdigit, str.isspace))
@@ -168,4 +170,4 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir)
     rows = docs.select("doc_id", "n_chars", "text").mapInArrow(
         _scored(fit_quality(docs, quality_labels(spark, sf_dir))), "doc_id long, n_chars long, score double")
-    return rows.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return rows.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
