@@ -18,15 +18,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints under it so that a lost
-    executor never loses work that was cut from its lineage. When the session names no
-    such folder (a local run or a test), one is created and registered for this session.
+    executor never loses work that was cut from its lineage. A session with a local master
+    may leave it unset: driver and executors then share one machine, and a temporary folder
+    serves. On a cluster that would scatter the files over the machines, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return current.removeprefix("file:")
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="freightlens-")
     sc.setCheckpointDir(configured)
     return configured
