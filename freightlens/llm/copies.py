@@ -183,12 +183,18 @@ def _open_pairs(nodes: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFr
     mixed = rooted(shared).groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     left = shared.join(mixed, "band", "left_semi").select("node").distinct()
     keys = F.array(*[F.xxhash64(F.element_at("bands", i + 1), F.element_at("bands", (i + d) % BANDS + 1)) for d in DISTANCES for i in range(BANDS)])
-    members = rooted(nodes.join(left, "node", "left_semi").select("node", F.explode(keys).alias("key")))
+    members = rooted(nodes.join(left, "node", "left_semi").select("node", F.posexplode(keys).alias("place", "key")))
     classes = members.groupBy("key", "root").count()
     largest = classes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("count", "root")).getField("root").alias("largest")).where("n > 1")
-    members = reuse(members.join(largest.drop("n"), "key"))
-    small = members.where("root != largest").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    met = members.join(small, (members["key"] == small["key"]) & (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("b"))))
+    prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"))
+    members = reuse(members.join(largest.drop("n"), "key").join(prints, "node"))
+    small = members.where("root != largest").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"))
+    # A pair that shares several keys meets at the first of them only.
+    same = F.zip_with("prints", "prints_b", lambda x, y: x == y)
+    both = [F.zip_with(same, F.concat(F.slice(same, d + 1, BANDS - d), F.slice(same, 1, d)), lambda x, y: x & y) for d in DISTANCES]
+    first = F.array_position(F.concat(*both), True) - 1 == F.col("place")
+    unlike = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("b")))
+    met = members.join(small, (members["key"] == small["key"]) & unlike & first)
     return met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
