@@ -49,7 +49,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(size: int):
-    """Runs of windows with one owner: ``key`` (the owner), ``whole`` (hash of the run's bytes), first window and end of the last."""
+    """Runs of windows with one owner: per text, lists of ``key`` (the owner), ``whole`` (hash of the run's bytes), ``start`` and ``stop``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,12 +71,12 @@ def _runs(size: int):
                 again = np.logical_or.reduceat(again, starts)
                 starts, ends, again = (x[inside[starts]] for x in (starts, ends, again))
                 of = row[starts]
-                take = pa.array(of)
+                offsets = pa.array(np.searchsorted(of, np.arange(part.num_rows + 1)), pa.int32())
+                lists = [owner[starts].view(np.int64), hashes.of(starts, ends - starts).view(np.int64),
+                         (starts - bounds[of]).astype(np.int32), (ends - bounds[of]).astype(np.int32), again]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner[starts].view(np.int64)), pa.array(hashes.of(starts, ends - starts).view(np.int64)),
-                     part.column("doc_id").take(take), part.column("text_key").take(take),
-                     pa.array((starts - bounds[of]).astype(np.int32)), pa.array((ends - bounds[of]).astype(np.int32)), pa.array(again)],
-                    ["key", "whole", "doc_id", "text_key", "start", "stop", "again"])
+                    [part.column("doc_id"), part.column("text_key"), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
+                    ["doc_id", "text_key", "key", "whole", "start", "stop", "again"])
 
     return run
 
@@ -162,7 +162,10 @@ def _sorted_windows(size: int):
 def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     """``doc_id, text_key, start, stop``: byte spans, some of which overlap, of all that occurs more than once."""
     texts = docs.select("doc_id", text_key(), "text")
-    runs = reuse(texts.mapInArrow(_runs(size), "key long, whole long, doc_id long, text_key long, start int, stop int, again boolean"))
+    columns = ["key", "whole", "start", "stop", "again"]
+    packed = reuse(texts.mapInArrow(
+        _runs(size), "doc_id long, text_key long, key array<long>, whole array<long>, start array<int>, stop array<int>, again array<boolean>"))
+    runs = packed.select("doc_id", "text_key", F.inline(F.arrays_zip(*columns)))
     place = F.struct("doc_id", "text_key", "start", "stop")
     kinds = runs.groupBy("key", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"), F.max("again").alias("again"))
     kinds = reuse(kinds)
