@@ -74,7 +74,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 17, bucket_by
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     n = F.lit(total[0])
-    placed = written.join(starts, "bucket").withColumn("position", F.col("start") + F.col("place"))
+    # 16 bytes for each bucket of text: small enough for every task whatever the input.
+    placed = written.join(F.broadcast(starts), "bucket").withColumn("position", F.col("start") + F.col("place"))
     placed = placed.withColumn("shard", F.expr(f"position * {shards} div {max(total[0], 1)}").cast("int"))
     first = F.floor((F.col("shard") * n + F.lit(shards - 1)) / F.lit(shards))
     return unpack(placed.withColumn("slot", F.col("position") - first), docs, "shard", "slot")
