@@ -14,11 +14,12 @@ BROADCAST_MAX_ROWS = 1_000_000
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    Each column becomes a scalar subquery: Spark evaluates the aggregate once (merging
-    subqueries over the same plan) and inlines the values, so no join, and no Cartesian
-    product, appears in the plan.
+    The row travels as one struct in one scalar subquery, so its source is read once and no join,
+    and no Cartesian product, appears in the plan.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    row = one_row.select(F.struct(*one_row.columns)).scalar()
+    fields = [F.col("_row").getField(c).alias(c) for c in one_row.columns]
+    return df.withColumn("_row", row).select(*df.columns, *fields)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",

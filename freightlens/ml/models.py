@@ -94,14 +94,14 @@ def score(model: PipelineModel, df: DataFrame, spec: ModelSpec, out: str,
 
     With ``probability`` the positive-class probability of a classifier is returned instead.
     """
-    prepared = prepare(df, spec)
-    ok = complete(prepared, spec, with_label=False)
-    scored = model.transform(prepared.filter(ok))
+    # One pass: rows with a missing input are scored with 0 in its place, and the prediction is blanked.
+    inputs = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in spec.numerics]
+    rows = prepare(df, spec).select(
+        F.struct(*df.columns).alias("_row"), complete(df, spec, with_label=False).alias("_complete"), *inputs, *spec.cat_columns
+    )
+    scored = model.transform(rows)
     value = vector_to_array("probability")[1] if probability else F.col("prediction")
-    keep = df.columns
-    scored = scored.select(*keep, value.cast("double").alias(out))
-    rest = prepared.filter(~ok).select(*keep, F.lit(None).cast("double").alias(out))
-    return scored.unionByName(rest)
+    return scored.select("_row.*", F.when(F.col("_complete"), value.cast("double")).alias(out))
 
 
 def feature_names(model: PipelineModel, spec: ModelSpec) -> list[str]:
@@ -148,6 +148,8 @@ def stable_kmeans(points: DataFrame, coords: list[str], k: int, seed: int = para
     try:
         model = KMeans(k=k, seed=seed, tol=0.0, maxIter=max_iter, featuresCol="_xy",
                        predictionCol=cluster_col).fit(data)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means hasn't settled after {max_iter} iterations; raise max_iter")
         assigned = model.transform(data)
         silhouette = None
         if assigned.select(cluster_col).distinct().limit(2).count() > 1:

@@ -1,13 +1,13 @@
 """Jobs for the vehicle status monitor: decoding, trailing KPIs, windowed KPIs and alerts.
 
-``stream_monitor`` and ``stream_alerts`` return the final content of the dashboard and alert
-stores (every window, as the stream produces once its watermark has passed them), computed in
-batch from the recorded events. ``run_stream_monitor`` runs the same logic as a checkpointed
-Structured Streaming query over a folder of status records.
+``stream_monitor`` and ``stream_alerts`` run the checkpointed stream over the recorded events to
+their end, and return the content of its dashboard and alert stores.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans.common import table
@@ -26,15 +26,40 @@ def rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.rolling_kpis(monitor.decode_status_events(table(spark, data_dir, "status_events")))
 
 
-def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 5-minute KPI window per service level, with baselines (the dashboard's final rows)."""
-    events = monitor.unique_events(monitor.decode_status_events(table(spark, data_dir, "status_events")))
-    return monitor.kpi_windows(events)
+def recorded_events(data_dir: str) -> str:
+    """A pattern for the recorded events: a stream takes a single file only if a pattern names it."""
+    return f"{io.table_path(data_dir, 'status_events')}*"
+
+
+def stream_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every 5-minute KPI window per service level, with baselines: the dashboard store after the run."""
+    return monitored(spark, recorded_events(data_dir), output_dir)[0]
+
 
+def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """KPI windows clearly below their service's baseline, with alert messages: the alert store after the run."""
+    return monitored(spark, recorded_events(data_dir), output_dir)[1]
 
-def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPI windows clearly below their service's baseline, with alert messages."""
-    return monitor.alerts(stream_monitor(spark, data_dir))
+
+def monitored(spark: SparkSession, source_path: str, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run the monitor until all records under ``source_path`` are read; returns (dashboard rows, alert rows).
+
+    The stream stores a window once its watermark has passed. Windows still open at the end of the
+    run are computed from the records and written to a new folder beside the stores, so a later run
+    over more records, from the same checkpoint, stores each of them once when it closes.
+    """
+    out = output_dir or new_work_path(spark, "status_monitor")
+    query, bad, dashboard, alerts_path, _ = run_stream_monitor(spark, source_path, out)
+    query.awaitTermination()
+    bad.awaitTermination()
+    closed = monitor.stored(spark, dashboard, monitor.DASHBOARD)
+    records = spark.read.schema(schemas.STATUS_EVENTS).parquet(source_path)
+    windows = monitor.kpi_windows(monitor.unique_events(monitor.decode_status_events(records)))
+    left = f"{out}/open/{uuid.uuid4().hex}"
+    windows.join(closed, ["timestamp", "service_level"], "left_anti").select(*monitor.KPI_COLUMNS).write.parquet(left)
+    still_open = spark.read.schema(monitor.DASHBOARD).parquet(left)
+    raised = monitor.alerts(still_open)
+    return closed.unionByName(still_open), monitor.stored(spark, alerts_path, raised.schema).unionByName(raised)
 
 
 def run_stream_monitor(spark: SparkSession, source_path: str, output_dir: str | None = None,

@@ -183,6 +183,11 @@ def ensure_dashboard(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], DASHBOARD).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
 
 
+def stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of a store in its declared columns, without the batch ids that name its folders."""
+    return spark.read.schema(schema).parquet(f"{path}/batch_id=*")
+
+
 def start_monitor(spark: SparkSession, raw_stream: DataFrame, dashboard_path: str, alerts_path: str,
                   checkpoint_path: str, baselines: Mapping[str, tuple[float, float]] = params.KPI_BASELINES,
                   lateness: str = "2 hours", available_now: bool = False):

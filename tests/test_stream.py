@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from freightlens.plans import streams
 from freightlens.sources import io
+from freightlens.streaming import monitor
 
 
 def _dashboard_rows(spark, path):
@@ -52,3 +53,18 @@ def test_stream_matches_batch_windows_and_restart_adds_nothing(spark, sf_dir, tm
     batch_alerts = {(r[0], r[1]): r["alert_message"] for r in streams.stream_alerts(spark, sf_dir).collect()}
     assert alert_rows
     assert all(batch_alerts[(r[0], r[1])] == r["alert_message"] for r in alert_rows)
+
+
+def test_every_window_is_stored_once_also_after_a_restart_with_new_events(spark, sf_dir, tmp_path):
+    records = spark.read.parquet(io.table_path(sf_dir, "status_events"))
+    middle = records.selectExpr("percentile(unix_micros(ingest_time), 0.5)").first()[0]
+    source, out = str(tmp_path / "source"), str(tmp_path / "monitor")
+    for part in (f"unix_micros(ingest_time) <= {middle}", f"unix_micros(ingest_time) > {middle}"):
+        records.where(part).coalesce(1).write.mode("append").parquet(source)
+        dashboard, raised = streams.monitored(spark, source, out)
+        assert dashboard.columns == monitor.KPI_COLUMNS and len(monitor.KPI_COLUMNS) == 8
+        seen = monitor.unique_events(monitor.decode_status_events(spark.read.parquet(source)))
+        want = {(r.timestamp, r.service_level): r.total_shipments for r in monitor.kpi_windows(seen).collect()}
+        got = dashboard.collect()
+        assert len(got) == len(want) and {(r.timestamp, r.service_level): r.total_shipments for r in got} == want
+        assert raised.count() == monitor.alerts(dashboard).count() > 0
