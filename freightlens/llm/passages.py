@@ -161,7 +161,7 @@ def _sorted_windows(size: int):
 
 def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     """``doc_id, text_key, start, stop``: byte spans, some of which overlap, of all that occurs more than once."""
-    texts = docs.select("doc_id", text_key(), "text")
+    texts = docs.select("doc_id", "text", text_key())
     columns = ["key", "whole", "start", "stop", "again"]
     packed = reuse(texts.mapInArrow(
         _runs(size), "doc_id long, text_key long, key array<long>, whole array<long>, start array<int>, stop array<int>, again array<boolean>"))
@@ -212,8 +212,9 @@ def drop_repeated(docs: DataFrame, size: int = 400) -> DataFrame:
     """
     spans = repeated_spans(docs, size).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
-    rows = pack(docs, "doc_id", "text")
-    joined = rows.join(spans.hint("shuffle_hash"), rows["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(rows["text"]) == spans["_key"]), "left")
+    # Dealt out as in repeated_spans, so that Spark can use that shuffle of the texts again.
+    rows = pack(docs, "doc_id", "text").withColumn("text_key", text_key())
+    joined = rows.join(spans.hint("shuffle_hash"), rows["doc_id"].eqNullSafe(spans["_id"]) & (rows["text_key"] == spans["_key"]), "left")
     out = joined.select("doc_id", "rest", "text", "spans")
     schema = f"doc_id {out.schema['doc_id'].dataType.simpleString()}, rest {out.schema['rest'].dataType.simpleString()}"
     return unpack(out.mapInArrow(_cut, f"{schema}, kept binary, n_removed long, n_spans long"), docs.drop("text"), "kept", "n_removed", "n_spans")
