@@ -1,8 +1,8 @@
 """Near copies among documents: ProbMinHash signatures, banding, exact verification, classes.
 
 Texts are the nodes of a graph, known by their MD5 digest; equal texts are one node from the
-start. Nodes that share a band of their signatures are candidates. A candidate pair is a link if
-the Jaccard similarity of the two sets of five-word shingles, taken from the whole texts, reaches
+start. Nodes that share bands of their signatures, and whose signatures estimate a similarity not
+clearly below the threshold, are candidates. A candidate pair is a link if the Jaccard similarity of the two sets of five-word shingles, taken from the whole texts, reaches
 the threshold. A class is a connected component of links.
 """
 
@@ -23,6 +23,8 @@ from freightlens.session import reuse
 WIDTH = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+# How far, in standard errors, the estimate of a signature may fall short of the threshold.
+ERRORS = 4
 # Bands are also combined two by two, at these distances, where a finer key is needed.
 DISTANCES = (1, 2, 3)
 
@@ -66,8 +68,15 @@ def prob_minhash(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray, regis
     return signature
 
 
-def bands_of(texts: pa.Array) -> pa.ListArray:
-    """The band hashes of whole texts; none for a text without words.
+def _lists(rows: np.ndarray, filled: np.ndarray, n: int) -> pa.ListArray:
+    """``n`` lists: the rows at the places ``filled``, empty ones elsewhere."""
+    sizes = np.zeros(n + 1, np.int32)
+    sizes[filled + 1] = rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(rows.ravel()))
+
+
+def sketches_of(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """The band hashes of whole texts and a byte of each register; both empty for a text without words.
 
     A shingle weighs 1 and the logarithm of its count, so a line that repeats counts for more, but not for all.
     """
@@ -76,20 +85,18 @@ def bands_of(texts: pa.Array) -> pa.ListArray:
     owner = (key >> np.uint64(44)).astype(np.int64)
     filled, starts = np.unique(owner, return_index=True)
     if not len(filled):
-        return pa.array([[]] * len(texts), pa.list_(pa.int64()))
+        return _lists(np.zeros((0, BANDS), np.int64), filled, len(texts)), _lists(np.zeros((0, REGISTERS), np.int8), filled, len(texts))
     signature = prob_minhash(mix(key & np.uint64(2**44 - 1)), 1 + np.log(counts), np.append(starts, len(key)))
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS)).copy()
     for r in range(ROWS):
         bands = mix(bands * np.uint64(BASE) + signature[:, r::ROWS])
-    sizes = np.zeros(len(texts) + 1, np.int32)
-    sizes[filled + 1] = BANDS
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
+    return _lists(bands.view(np.int64), filled, len(texts)), _lists(signature.astype(np.uint8).view(np.int8), filled, len(texts))
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("node"), bands_of(part.column("text"))], ["doc_id", "node", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("node"), *sketches_of(part.column("text"))], ["doc_id", "node", "bands", "registers"])
 
 
 def _similar(threshold: float):
@@ -173,11 +180,12 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(F.max(F.struct("count", "pivot")).getField("pivot").alias("b")).select(F.col("node").alias("a"), "b")
 
 
-def _open_pairs(nodes: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_pairs(nodes: DataFrame, shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Candidates that no path of links joins yet, by keys of two bands each.
 
     Of each key's members, all but those of its largest class meet the members of other classes, so
-    a large group of copies costs no more than its size.
+    a large group of copies costs no more than its size. Two nodes meet only if the share of equal
+    registers, which estimates their similarity, is at most ``ERRORS`` standard errors too small.
     """
     rooted = lambda rows: rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rooted(shared).groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
@@ -186,15 +194,18 @@ def _open_pairs(nodes: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFr
     members = rooted(nodes.join(left, "node", "left_semi").select("node", F.posexplode(keys).alias("place", "key")))
     classes = members.groupBy("key", "root").count()
     largest = classes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("count", "root")).getField("root").alias("largest")).where("n > 1")
-    prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"))
+    prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"), "registers")
     members = reuse(members.join(largest.drop("n"), "key").join(prints, "node"))
-    small = members.where("root != largest").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"))
+    small = members.where("root != largest").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"),
+                                                     F.col("registers").alias("registers_b"))
     # A pair that shares several keys meets at the first of them only.
     same = F.zip_with("prints", "prints_b", lambda x, y: x == y)
     both = [F.zip_with(same, F.concat(F.slice(same, d + 1, BANDS - d), F.slice(same, 1, d)), lambda x, y: x & y) for d in DISTANCES]
     first = F.array_position(F.concat(*both), True) - 1 == F.col("place")
     unlike = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("b")))
-    met = members.join(small, (members["key"] == small["key"]) & unlike & first)
+    least = REGISTERS * threshold - ERRORS * (REGISTERS * threshold * (1 - threshold)) ** 0.5
+    alike = F.size(F.filter(F.zip_with("registers", "registers_b", lambda x, y: x == y), lambda equal: equal)) >= least
+    met = members.join(small, (members["key"] == small["key"]) & unlike & first & alike)
     return met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
@@ -205,14 +216,14 @@ def copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts of fewer than five words are one shingle.
     """
     with plain_plans(docs.sparkSession):
-        sketches = reuse(docs.select("doc_id", node_of(), "text").mapInArrow(_sketched, "doc_id long, node binary, bands array<long>"))
-        nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
+        sketches = reuse(docs.select("doc_id", node_of(), "text").mapInArrow(_sketched, "doc_id long, node binary, bands array<long>, registers array<tinyint>"))
+        nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("registers").alias("registers"))
         bands = nodes.select("node", F.explode("bands").alias("band"))
         shared = reuse(bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "band"))
         links = reuse(verified(reuse(_first_pairs(shared)), docs, threshold))
-        more = verified(reuse(_open_pairs(nodes, shared, components(links))), docs, threshold)
+        more = verified(reuse(_open_pairs(nodes, shared, components(links), threshold)), docs, threshold)
         roots = components(links.unionAll(more))
-    return sketches.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return sketches.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
