@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_row", row).select(*df.columns, *fields)
 
 
+def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
+    """A report as one table: the rows of every section, named in ``section``; columns that a section lacks are NULL."""
+    named = [rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` to an aggregated ``small`` side whose keys may be hot on the big side.

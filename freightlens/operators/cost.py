@@ -7,12 +7,12 @@ of those aggregates combined with ``unionByName``, never driver-side loops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import lookup, pair_label
-from freightlens.functions.frames import attach_row
+from freightlens.functions.frames import attach_row, join_small, rank_within
 from freightlens.session import reuse
 
 COST_COLUMNS = [
@@ -188,27 +188,37 @@ def cost_actions(costs: DataFrame, route_limit: int = 5, utilization_floor: floa
 
 
 def cost_distribution(costs: DataFrame) -> DataFrame:
-    """Exact box-plot statistics of total_cost per service level.
+    """Exact box-plot statistics of total_cost per service level, quartiles interpolated linearly.
 
-    Quartiles use ``percentile`` (exact, linear interpolation); whiskers and outliers need the
-    quartiles, so the per-level fences are joined back to the rows (one row per level, tiny).
-    For very large histories, :func:`cost_quantiles_approx` gives bounded-memory percentiles.
+    There are few levels, so no task may hold a whole one: the costs of a level are ordered in
+    ranges that many tasks share, and the quartiles are read at their positions.
     """
-    valued = costs.filter(F.col("total_cost").isNotNull()).select("service_level", "total_cost")
-    q = valued.groupBy("service_level").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("total_cost").alias("min_cost"),
-        F.percentile("total_cost", 0.25).alias("q1"),
-        F.percentile("total_cost", 0.5).alias("median"),
-        F.percentile("total_cost", 0.75).alias("q3"),
-        F.max("total_cost").alias("max_cost"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    valued = costs.filter(F.col("total_cost").isNotNull()).select(F.struct("service_level").alias("level"), "total_cost")
+    ranked = rank_within(valued, ["level"], F.col("total_cost"), "position")
+    sizes = valued.groupBy("level").agg(
+        F.count(F.lit(1)).alias("n"), F.min("total_cost").alias("min_cost"), F.max("total_cost").alias("max_cost")
+    )
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+    def cost_at(place: Column) -> Column:
+        return F.max(F.when(F.col("position") == place, F.col("total_cost")))
+
+    places = {name: (F.col("n") - 1) * share for name, share in quartiles.items()}
+    around = join_small(ranked, sizes, ["level"], "inner").groupBy("level", "n", "min_cost", "max_cost").agg(
+        *[cost_at(F.floor(place)).alias(f"{name}_below") for name, place in places.items()],
+        *[cost_at(F.ceil(place)).alias(f"{name}_above") for name, place in places.items()],
+    )
+    q = reuse(around.select(
+        "level.service_level", "n", "min_cost", "max_cost",
+        *[(F.col(f"{name}_below") + (F.col(f"{name}_above") - F.col(f"{name}_below")) * (place - F.floor(place))).alias(name)
+          for name, place in places.items()],
+    ).withColumn("iqr", F.col("q3") - F.col("q1")))
     fences = q.select(
         F.col("service_level").alias("_lvl"),
         (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
         (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"),
     )
-    flagged = valued.join(fences, valued["service_level"].eqNullSafe(fences["_lvl"]))
+    flagged = valued.select("level.service_level", "total_cost").join(F.broadcast(fences), F.col("service_level").eqNullSafe(F.col("_lvl")))
     whiskers = flagged.groupBy("_lvl").agg(
         F.min(F.when(F.col("total_cost") >= F.col("_lo"), F.col("total_cost"))).alias("lower_whisker"),
         F.max(F.when(F.col("total_cost") <= F.col("_hi"), F.col("total_cost"))).alias("upper_whisker"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.operators import compliance, cost, demand, fleet, revenue, risk
-from freightlens.plans import models
+from freightlens.plans import business, models
 from freightlens.plans.common import table
 from freightlens.plans.delivery import performance_tables, run_enrichment
 from freightlens.session import new_work_path
@@ -72,8 +72,8 @@ def batch_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                   as_of: datetime = params.DEFAULT_AS_OF) -> DataFrame:
-    """The batch run without the transit model, plus drivers, fuel, revenue, demand, risk and
-    compliance. Returns the list of written tables."""
+    """The batch run without the transit model, plus drivers, fuel, revenue, contracts, demand
+    with its forecast, risk with its model, and compliance. Returns the list of written tables."""
     out = output_dir or new_work_path(spark, "full_analysis")
     metrics, enriched = _enrich(spark, data_dir, out, as_of)
     sections = _common_sections(spark, data_dir, enriched, metrics)
@@ -91,7 +91,10 @@ def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "by_month": revenue.revenue_by_month(enriched),
         "high_value_lanes": revenue.high_value_lanes(profit).limit(10),
     }
-    sections["demand"] = {"daily": daily, "horizon": demand.demand_horizon(daily)}
+    sections["demand"] = {"daily": daily, "horizon": demand.demand_horizon(daily),
+                          "forecast": models.demand_forecast(spark, data_dir)}
+    sections["contracts"] = {"performance": business.contract_performance(spark, data_dir),
+                             "weak": business.weak_contracts(spark, data_dir)}
     sections["compliance"] = {
         "report": compliance.compliance_report(
             fleet.hours_of_service(trips),
@@ -108,5 +111,6 @@ def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .join(enriched.select("shipment_id", "origin_region", "destination_region"), "shipment_id")
         .groupBy("origin_region", "destination_region")
         .agg(F.avg("had_incident").alias("incident_rate"), F.count(F.lit(1)).alias("shipment_count")),
+        **models.risk_report_tables(spark, data_dir),
     }
     return _write_sections(spark, out, sections)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import instant
-from freightlens.functions.frames import attach_row, join_small
+from freightlens.functions.frames import attach_row, join_small, stack_sections
+from freightlens.session import reuse
 from freightlens.ml import models as ml
 from freightlens.operators import cleaning, customers, demand, fleet, network, risk
 from freightlens.plans.common import clean, features, table
@@ -156,8 +157,8 @@ def transit_report_tables(features_df: DataFrame, model_type: str = "rf") -> dic
 
 
 def transit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model type and held-out metrics of the transit forest (one row)."""
-    return transit_report_tables(features(spark, data_dir))["metrics"].select("model_type", "n", "rmse", "r2", "mae")
+    """The transit forest's held-out metrics, feature importances and sample predictions, by section."""
+    return stack_sections(transit_report_tables(features(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- zones, hubs, segments
@@ -239,22 +240,25 @@ def zone_report_tables(features_df: DataFrame, k: int = 10) -> dict[str, DataFra
 
 
 def zone_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Zone plan per k-means zone: allocated vehicles with the clustering quality and zone counts."""
-    t = zone_report_tables(features(spark, data_dir), k)
-    s = t["summary"].select("silhouette", "delivery_zones_created", "average_locations_per_zone")
-    return attach_row(t["vehicle_allocation"], s)
+    """The delivery zones' summary, allocated vehicles and a sample of the stop sequence, by section."""
+    return stack_sections(zone_report_tables(reuse(features(spark, data_dir)), k))
 
 
 def network_report(spark: SparkSession, data_dir: str, min_savings: float = 100000.0) -> DataFrame:
-    """Network summary per hub: routed shipments, distance and cost saved, and whether recommended."""
+    """By section: what each hub would save and whether it is recommended, lane flows, and the hub sites that clustering proposes."""
+    shipments = reuse(clean(spark, data_dir))
     hubs = network.hubs_from_facilities(table(spark, data_dir, "facilities"))
-    savings = network.hub_savings(network.nearest_hub(clean(spark, data_dir), hubs))
+    savings = network.hub_savings(network.nearest_hub(shipments, hubs))
     per_hub = savings.groupBy("nearest_hub_id").agg(
         F.count(F.lit(1)).alias("shipments_affected"),
         F.coalesce(F.sum("distance_savings"), F.lit(0.0)).alias("total_distance_savings"),
         F.coalesce(F.sum("cost_savings"), F.lit(0.0)).alias("total_cost_savings"),
     ).withColumn("recommended", F.col("total_cost_savings") >= min_savings)
-    return hubs.join(per_hub, hubs["hub_id"] == per_hub["nearest_hub_id"], "left").drop("nearest_hub_id")
+    return stack_sections({
+        "hubs": hubs.join(per_hub, hubs["hub_id"] == per_hub["nearest_hub_id"], "left").drop("nearest_hub_id"),
+        "lane_flows": network.lane_flows(shipments),
+        "proposed_hubs": hub_locations(spark, data_dir).withColumnRenamed("hub_id", "proposed_hub"),
+    })
 
 
 # ---------------------------------------------------------------- demand
@@ -406,27 +410,24 @@ def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    scored = risk_model(spark, data_dir)
+    """The ten likeliest incidents, the risk of every regional lane, and how many shipments need which action."""
+    scored = reuse(risk_model(spark, data_dir))
     lanes = clean(spark, data_dir).select("shipment_id", "origin_region", "destination_region")
     lane_risk = scored.join(lanes, "shipment_id").groupBy("origin_region", "destination_region").agg(
-        F.avg("risk_score").alias("avg_risk"), F.count(F.lit(1)).alias("shipment_count")
-    ).orderBy(F.col("avg_risk").desc_nulls_last())
+        F.avg("risk_score").alias("avg_risk"),
+        F.count(F.lit(1)).alias("shipment_count"),
+        F.count_if(F.col("risk_level") == "High").alias("high_risk_shipments"),
+    )
     return {
-        "high_risk_shipments": scored.filter(F.col("risk_level") == "High").orderBy(F.col("risk_score").desc()).limit(10),
-        "riskiest_lanes": lane_risk.limit(10),
-        "actions": scored.groupBy("risk_level", "action").count(),
+        "top_shipments": scored.orderBy(F.col("risk_score").desc_nulls_last(), "shipment_id").limit(10),
+        "lanes": lane_risk,
+        "actions": scored.groupBy("risk_level", "action").agg(F.count(F.lit(1)).alias("shipment_count")),
     }
 
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk per regional lane of current shipments: mean incident probability and volume."""
-    scored = risk_model(spark, data_dir)
-    lanes = clean(spark, data_dir).select("shipment_id", "origin_region", "destination_region")
-    return scored.join(lanes, "shipment_id").groupBy("origin_region", "destination_region").agg(
-        F.avg("risk_score").alias("avg_risk"),
-        F.count(F.lit(1)).alias("shipment_count"),
-        F.count_if(F.col("risk_level") == "High").alias("high_risk_shipments"),
-    ).orderBy(F.col("avg_risk").desc_nulls_last())
+    """Incident risk of current shipments: the top shipments, all lanes and the actions due, by section."""
+    return stack_sections(risk_report_tables(spark, data_dir))
 
 
 INCIDENT = ml.ModelSpec(
@@ -505,9 +506,8 @@ def insurance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("claim_amount"), F.lit(0.0)).alias("total_claim_amount"),
     )
     scores = _claim_scores(spark, data_dir)
-    savings = risk.premium_savings(scores).join(
-        scores.agg(F.count_if(F.col("predicted_claim_amount") > 500).alias("high_predicted_shipments"))
-    )
+    high = scores.agg(F.count_if(F.col("predicted_claim_amount") > 500).alias("high_predicted_shipments"))
+    savings = attach_row(risk.premium_savings(scores), high)
     return attach_row(head, savings)
 
 
