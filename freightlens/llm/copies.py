@@ -25,8 +25,6 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 # How far, in standard errors, the estimate of a signature may fall short of the threshold.
 ERRORS = 4
-# Bands are also combined two by two, at these distances, where a finer key is needed.
-DISTANCES = (1, 2, 3)
 
 
 def _uniform(seed: np.ndarray) -> np.ndarray:
@@ -181,31 +179,25 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
 
 
 def _open_pairs(nodes: DataFrame, shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Candidates that no path of links joins yet, by keys of two bands each.
+    """Candidates that no path of links joins yet: all pairs of different classes that share a band.
 
-    Of each key's members, all but those of its largest class meet the members of other classes, so
+    Of each band's members, all but those of its largest class meet the members of other classes, so
     a large group of copies costs no more than its size. Two nodes meet only if the share of equal
     registers, which estimates their similarity, is at most ``ERRORS`` standard errors too small.
     """
-    rooted = lambda rows: rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted(shared).groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = shared.join(mixed, "band", "left_semi").select("node").distinct()
-    keys = F.array(*[F.xxhash64(F.element_at("bands", i + 1), F.element_at("bands", (i + d) % BANDS + 1)) for d in DISTANCES for i in range(BANDS)])
-    members = rooted(nodes.join(left, "node", "left_semi").select("node", F.posexplode(keys).alias("place", "key")))
-    classes = members.groupBy("key", "root").count()
-    largest = classes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("count", "root")).getField("root").alias("largest")).where("n > 1")
+    members = shared.select("node", "place", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = members.groupBy("band", "root").count()
+    largest = classes.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("count", "root")).getField("root").alias("largest")).where("n > 1")
     prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"), "registers")
-    members = reuse(members.join(largest.drop("n"), "key").join(prints, "node"))
-    small = members.where("root != largest").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"),
+    members = reuse(members.join(largest.drop("n"), "band").join(prints, "node"))
+    small = members.where("root != largest").select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"),
                                                      F.col("registers").alias("registers_b"))
-    # A pair that shares several keys meets at the first of them only.
-    same = F.zip_with("prints", "prints_b", lambda x, y: x == y)
-    both = [F.zip_with(same, F.concat(F.slice(same, d + 1, BANDS - d), F.slice(same, 1, d)), lambda x, y: x & y) for d in DISTANCES]
-    first = F.array_position(F.concat(*both), True) - 1 == F.col("place")
+    # A pair that shares several bands meets at the first of them only.
+    first = F.array_position(F.zip_with("prints", "prints_b", lambda x, y: x == y), True) - 1 == F.col("place")
     unlike = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("b")))
     least = REGISTERS * threshold - ERRORS * (REGISTERS * threshold * (1 - threshold)) ** 0.5
     alike = F.size(F.filter(F.zip_with("registers", "registers_b", lambda x, y: x == y), lambda equal: equal)) >= least
-    met = members.join(small, (members["key"] == small["key"]) & unlike & first & alike)
+    met = members.join(small, (members["band"] == small["band"]) & unlike & first & alike)
     return met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
@@ -218,7 +210,7 @@ def copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     with plain_plans(docs.sparkSession):
         sketches = reuse(docs.select("doc_id", node_of(), "text").mapInArrow(_sketched, "doc_id long, node binary, bands array<long>, registers array<tinyint>"))
         nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("registers").alias("registers"))
-        bands = nodes.select("node", F.explode("bands").alias("band"))
+        bands = nodes.select("node", F.posexplode("bands").alias("place", "band"))
         shared = reuse(bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "band"))
         links = reuse(verified(reuse(_first_pairs(shared)), docs, threshold))
         more = verified(reuse(_open_pairs(nodes, shared, components(links), threshold)), docs, threshold)

@@ -3,7 +3,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
-from freightlens.llm.copies import components, drop_near_copies, near_copies, copy_classes, prob_minhash
+from freightlens.llm.copies import BANDS, REGISTERS, _open_pairs, components, drop_near_copies, near_copies, copy_classes, prob_minhash
 
 from tests.llm.rows import frame, prose
 
@@ -65,6 +65,18 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {min(g) for g in groups(enumerate(classes(texts)))}
 
 
+def test_texts_that_share_any_band_are_compared(spark):
+    own = lambda n: [(n * BANDS + i) << 32 for i in range(BANDS)]
+    bands = {b"hub": own(0), b"one": own(1), b"far": own(2), b"none": own(3)}
+    bands[b"one"][7] = bands[b"hub"][7]
+    bands[b"far"][2], bands[b"far"][14] = bands[b"hub"][2], bands[b"hub"][14]
+    rows = [(bytearray(n), b, [1] * REGISTERS) for n, b in bands.items()]
+    nodes = spark.createDataFrame(rows, "node binary, bands array<long>, registers array<tinyint>")
+    shared = nodes.selectExpr("node", "posexplode(bands) AS (place, band)")
+    roots = spark.createDataFrame([], "node binary, root binary")
+    assert sorted((bytes(r.a), bytes(r.b)) for r in _open_pairs(nodes, shared, roots, 0.8).collect()) == [(b"far", b"hub"), (b"hub", b"one")]
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     name = lambda i: b"%06d" % i
