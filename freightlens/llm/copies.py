@@ -76,15 +76,15 @@ def _lists(rows: np.ndarray, filled: np.ndarray, n: int) -> pa.ListArray:
 def sketches_of(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
     """The band hashes of whole texts and a byte of each register; both empty for a text without words.
 
-    A shingle weighs 1 and the logarithm of its count, so a line that repeats counts for more, but not for all.
+    Every distinct shingle weighs 1, so that signatures estimate the similarity of sets that links are judged by.
     """
     grams, owner = shingles(*word_hashes(texts), WIDTH)
-    key, counts = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (grams >> np.uint64(20)), return_counts=True)
+    key = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (grams >> np.uint64(20)))
     owner = (key >> np.uint64(44)).astype(np.int64)
     filled, starts = np.unique(owner, return_index=True)
     if not len(filled):
         return _lists(np.zeros((0, BANDS), np.int64), filled, len(texts)), _lists(np.zeros((0, REGISTERS), np.int8), filled, len(texts))
-    signature = prob_minhash(mix(key & np.uint64(2**44 - 1)), 1 + np.log(counts), np.append(starts, len(key)))
+    signature = prob_minhash(mix(key & np.uint64(2**44 - 1)), np.ones(len(key)), np.append(starts, len(key)))
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS)).copy()
     for r in range(ROWS):
         bands = mix(bands * np.uint64(BASE) + signature[:, r::ROWS])

@@ -3,7 +3,8 @@ import re
 from collections import defaultdict
 
 import numpy as np
-from freightlens.llm.copies import BANDS, REGISTERS, _open_pairs, components, drop_near_copies, near_copies, copy_classes, prob_minhash
+import pyarrow as pa
+from freightlens.llm.copies import BANDS, REGISTERS, _open_pairs, components, drop_near_copies, near_copies, copy_classes, prob_minhash, sketches_of
 
 from tests.llm.rows import frame, prose
 
@@ -65,6 +66,16 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {min(g) for g in groups(enumerate(classes(texts)))}
 
 
+def test_a_part_that_repeats_does_not_hide_a_near_copy():
+    rng, agree = random.Random(5), []
+    for _ in range(30):
+        text = prose(rng, 100)
+        part = " ".join(text.split()[-20:])
+        registers = np.array(sketches_of(pa.array([text, " ".join([text] + [part] * 30)]))[1].to_pylist())
+        agree.append((registers[0] == registers[1]).mean())
+    assert abs(np.mean(agree) - 96 / 100) < 0.02  # four shingles of 100 are new, where the part meets itself
+
+
 def test_texts_that_share_any_band_are_compared(spark):
     own = lambda n: [(n * BANDS + i) << 32 for i in range(BANDS)]
     bands = {b"hub": own(0), b"one": own(1), b"far": own(2), b"none": own(3)}
