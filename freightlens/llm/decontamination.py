@@ -40,10 +40,10 @@ def runs_of(text: str) -> tuple[int, set[int]]:
 class ItemIndex:
     """Inverted BM25 index of items of similar length, with the best weight per posting and per block."""
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75):
         self.threshold = threshold
-        self.ids = [item_id for item_id, _, _ in items]
-        words, bounds = word_hashes(pa.array([f"{q}\n{a}" for _, q, a in items], pa.string()))
+        self.ids = [item_id for item_id, *_ in items]
+        words, bounds = word_hashes(pa.array([f"{q}\n{a}" for _, q, a, *_ in items], pa.string()))
         lengths = np.diff(bounds)
         self.longest = int(lengths.max())
         key, counts = np.unique(np.stack([words, np.repeat(np.arange(len(items)), lengths).astype(np.uint64)]), axis=1, return_counts=True)
@@ -67,7 +67,9 @@ class ItemIndex:
         order = order[telling]
         order = order[np.argsort(term[order], kind="stable")]
         self.telling = item[order], weight[order], np.searchsorted(term[order], np.arange(len(self.terms) + 1))
-        self.grams = [(runs_of(q), runs_of(a)) for _, q, a in items]
+        self.grams = [(runs_of(q), runs_of(a)) for _, q, a, *_ in items]
+        # Where the answer is only a guess, the item as a whole tells a leak too.
+        self.whole = {at: runs_of(f"{q}\n{a}") for at, (_, q, a, *guessed) in enumerate(items) if any(guessed)}
 
     def retrieve(self, terms: list[int]) -> list[tuple[int, float]]:
         """All items that score the threshold or more for a query of distinct terms."""
@@ -125,8 +127,9 @@ def _leaks(indexes: list[ItemIndex], overlap: float):
                     for row, start, end, terms in _windows(index, words, bounds):
                         grams = {n: set(shingles(words[start:end], np.array([0, end - start]), n)[0].tolist()) for n in range(1, GRAM + 1)}
                         for item, score in index.retrieve(terms):
-                            question, answer = (len(g & grams[n]) / len(g) if g else 1.0 for n, g in index.grams[item])
-                            if question >= overlap and answer >= overlap:
+                            share = lambda runs: len(runs[1] & grams[runs[0]]) / len(runs[1]) if runs[1] else 1.0
+                            question, answer = map(share, index.grams[item])
+                            if min(question, answer) >= overlap or item in index.whole and share(index.whole[item]) >= overlap:
                                 key = (row, index.ids[item])
                                 best[key] = max(best.get(key, ()), (score, question, answer))
                 ids = part.column("doc_id")
@@ -169,12 +172,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     ``items`` has ``item_id, question, answer`` (missing ones count as empty; an item without an
     answer is judged by its question). Every passage of every whole text is a query, and every
     item that scores ``threshold`` or more is then held against the passage: of its question's and
-    of its answer's three-word runs, ``overlap`` must occur there. Items under ``min_words`` words
+    of its answer's three-word runs, ``overlap`` must occur there. Where the optional column
+    ``guessed`` says that the answer is only a guess, ``overlap`` of the runs of the whole item will
+    do as well. Items under ``min_words`` words
     are too common to tell a leak and aren't searched. An index goes to every task, so items are
     indexed in blocks of ``index_bytes`` of text; each block is searched in turn, whatever their number.
     """
     spark = docs.sparkSession
-    text = items.select("item_id", F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer")).distinct()
+    guessed = F.coalesce("guessed", F.lit(False)) if "guessed" in items.columns else F.lit(False)
+    text = items.select("item_id", F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"),
+                        guessed.alias("guessed")).distinct()
     size = F.octet_length("question") + F.octet_length("answer")
     total = text.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     blocks = -(-total // index_bytes)
@@ -185,7 +192,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
         for r in sorted(rows, key=lambda r: (r.item_id is None, r.item_id or 0, r.question)):
             words = len(word_hashes(pa.array([f"{r.question}\n{r.answer}"]))[0])
             if words >= min_words:
-                by_length.setdefault(words.bit_length(), []).append((r.item_id, r.question, r.answer))
+                by_length.setdefault(words.bit_length(), []).append((r.item_id, r.question, r.answer, r.guessed))
         if by_length:
             indexes = [ItemIndex(group, threshold) for _, group in sorted(by_length.items())]
             found = found.unionAll(docs.select("doc_id", "text").mapInArrow(_leaks(indexes, overlap), FOUND))
@@ -193,8 +200,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
 
 
 def benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark's items; its table has no answers, so they are guessed."""
     parts = F.udf(question_and_answer, "question string, answer string", useArrow=False)
-    return read(spark, sf_dir, "benchmark").where(F.col("text").isNotNull()).select("item_id", parts("text").alias("qa")).select("item_id", "qa.*")
+    return read(spark, sf_dir, "benchmark").where(F.col("text").isNotNull()).select("item_id", parts("text").alias("qa")).select(
+        "item_id", "qa.*", F.lit(True).alias("guessed"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

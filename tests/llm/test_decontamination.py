@@ -47,6 +47,15 @@ def test_planted_items_are_found_wherever_they_stand(spark):
     assert find_leaks(frame(spark, texts).limit(0), table).count() == 0
 
 
+def test_an_item_without_its_guessed_answer_is_found(spark, tmp_path):
+    rng = random.Random(7)
+    question = prose(rng, 40) + "."
+    spark.createDataFrame([(1, f"{question} Pick one now.")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{prose(rng, 50)} {question} {end} {prose(rng, 50)}" for end in ("", "Pick two now.", "Pick one now.")] + [prose(rng, 90)]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(spark, str(tmp_path)).collect()) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_documents_with_a_whole_benchmark_text(spark, sf_dir):
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").collect()
