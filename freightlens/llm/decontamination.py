@@ -115,14 +115,30 @@ class ItemIndex:
         return found
 
 
-def _leaks(indexes: list[ItemIndex], overlap: float):
+class ShortItems:
+    """Items of one number of words, found where all these words stand in a row."""
+
+    def __init__(self, words: int, items: list[tuple]):
+        self.words = words
+        runs = shingles(*word_hashes(pa.array([f"{q}\n{a}" for _, q, a, *_ in items], pa.string())), words)[0]
+        order = np.argsort(runs, kind="stable")
+        self.runs, self.ids = runs[order], [items[i][0] for i in order]
+
+    def found(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """``(text, item_id)`` of every item that a text holds."""
+        runs, row = shingles(words, bounds, self.words)
+        first, last = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, "right")
+        return {(int(row[at]), self.ids[i]) for at in np.flatnonzero(last > first) for i in range(first[at], last[at])}
+
+
+def _leaks(indexes: list[ItemIndex], short: list[ShortItems], overlap: float):
     """Search windows of twice the longest item, one item's length apart: each copy of an item lies whole in one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words, bounds = word_hashes(part.column("text"))
-                best: dict[tuple[int, int], tuple] = {}
+                best: dict[tuple[int, int], tuple] = {key: (1.0, 1.0, 1.0) for items in short for key in items.found(words, bounds)}
                 for index in indexes:
                     for row, start, end, terms in _windows(index, words, bounds):
                         grams = {n: set(shingles(words[start:end], np.array([0, end - start]), n)[0].tolist()) for n in range(1, GRAM + 1)}
@@ -175,7 +191,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     of its answer's three-word runs, ``overlap`` must occur there. Where the optional column
     ``guessed`` says that the answer is only a guess, ``overlap`` of the runs of the whole item will
     do as well. Items under ``min_words`` words
-    are too common to tell a leak and aren't searched. An index goes to every task, so items are
+    have too few runs for that; a leak must hold all their words in a row. An index goes to every task, so items are
     indexed in blocks of ``index_bytes`` of text; each block is searched in turn, whatever their number.
     """
     spark = docs.sparkSession
@@ -189,13 +205,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     for block in range(blocks):
         rows = text.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block).collect()
         by_length: dict[int, list] = {}
+        short: dict[int, list] = {}
         for r in sorted(rows, key=lambda r: (r.item_id is None, r.item_id or 0, r.question)):
             words = len(word_hashes(pa.array([f"{r.question}\n{r.answer}"]))[0])
-            if words >= min_words:
-                by_length.setdefault(words.bit_length(), []).append((r.item_id, r.question, r.answer, r.guessed))
-        if by_length:
+            if words:
+                group = by_length if words >= min_words else short
+                group.setdefault(words.bit_length() if words >= min_words else words, []).append((r.item_id, r.question, r.answer, r.guessed))
+        if by_length or short:
             indexes = [ItemIndex(group, threshold) for _, group in sorted(by_length.items())]
-            found = found.unionAll(docs.select("doc_id", "text").mapInArrow(_leaks(indexes, overlap), FOUND))
+            rows_of = _leaks(indexes, [ShortItems(*group) for group in sorted(short.items())], overlap)
+            found = found.unionAll(docs.select("doc_id", "text").mapInArrow(rows_of, FOUND))
     return found
 
 

@@ -56,6 +56,14 @@ def test_an_item_without_its_guessed_answer_is_found(spark, tmp_path):
     assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(spark, str(tmp_path)).collect()) == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Name the quay?", "Ostrel"), (2, "Ostrel", None), (3, "?", "!"), (4, "the quay", "")],
+                                  "item_id long, question string, answer string")
+    texts = ["so name the quay: OSTREL, they said", "name the old quay Ostrel", "the quay", "quay", "", None, "Ostrels"]
+    got = sorted((r.doc_id, r.item_id) for r in find_leaks(frame(spark, texts), items).collect())
+    assert got == [(0, 1), (0, 2), (0, 4), (1, 2), (2, 4)]
+
+
 def test_documents_with_a_whole_benchmark_text(spark, sf_dir):
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").collect()
