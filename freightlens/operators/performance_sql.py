@@ -68,9 +68,12 @@ FROM (
         for a in _CORR_COLUMNS for b in _CORR_COLUMNS)}
 ) GROUP BY a, b"""
 
-PERFORMANCE_REPORT_SQL = f"""{BASE}
-SELECT service_level, avg(transit_time_hours) AS avg_transit_time, avg(is_on_time) AS on_time_rate,
-       count(*) AS total_shipments,
-       (SELECT sum(is_on_time) / count(*) FROM features) AS on_time_delivery_rate,
-       (SELECT count(*) FROM features) AS all_shipments
-FROM features GROUP BY service_level"""
+PERFORMANCE_REPORT_SQL = " UNION ALL BY NAME ".join(f"(SELECT '{name}' AS section, * FROM ({sql}))" for name, sql in {
+    "on_time_rate": ON_TIME_RATE_SQL,
+    "service_performance": SERVICE_PERFORMANCE_SQL,
+    "busiest_routes": BUSIEST_ROUTES_SQL,
+    "worst_routes": WORST_ROUTES_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "vehicle_utilization": VEHICLE_UTILIZATION_SQL,
+    "weather_impact": WEATHER_PERFORMANCE_SQL,
+}.items())

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens import params
-from freightlens.functions.frames import attach_row
+from freightlens.functions.frames import stack_sections
 from freightlens.operators import cleaning, performance, quality
 from freightlens.plans.common import features, table
-from freightlens.session import new_work_path
+from freightlens.session import new_work_path, reuse
 from freightlens.sources import io, schemas
 
 
@@ -154,10 +154,5 @@ def performance_tables(features_df: DataFrame, weather: DataFrame | None = None)
 
 
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline of the delivery performance report: one row per service level with the overall rate.
-
-    The remaining sections are available from :func:`performance_tables`.
-    """
-    f = features(spark, data_dir)
-    overall = performance.on_time_rate(f).withColumnRenamed("shipment_count", "all_shipments")
-    return attach_row(performance.service_performance(f), overall)
+    """Delivery performance: overall rate, services, routes, months, vehicles and weather, by section."""
+    return stack_sections(performance_tables(reuse(features(spark, data_dir)), table(spark, data_dir, "weather")))

@@ -499,16 +499,23 @@ def claim_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insurance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insurance headline: claims, amounts and the premium saved by tiered cover (one row)."""
-    claims = risk.unique_claims(table(spark, data_dir, "claims"))
-    head = claims.agg(
+    """Claims and the premium saved by tiered cover, the costliest claim patterns, the shipments with
+    the highest predicted claims above 500, and the cover advised where most is at stake, by section."""
+    claims = table(spark, data_dir, "claims")
+    head = risk.unique_claims(claims).agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.coalesce(F.sum("claim_amount"), F.lit(0.0)).alias("total_claim_amount"),
     )
-    scores = _claim_scores(spark, data_dir)
+    scores = reuse(claim_model(spark, data_dir))
     high = scores.agg(F.count_if(F.col("predicted_claim_amount") > 500).alias("high_predicted_shipments"))
     savings = attach_row(risk.premium_savings(scores), high)
-    return attach_row(head, savings)
+    highest = [F.col("predicted_claim_amount").desc_nulls_last(), "shipment_id"]
+    return stack_sections({
+        "summary": attach_row(head, savings),
+        "claim_patterns": risk.claim_patterns(claims).orderBy(F.col("total_amount").desc(), "claim_type", "root_cause").limit(10),
+        "high_risk_shipments": scores.filter(F.col("predicted_claim_amount") > 500).drop("tier").orderBy(*highest).limit(10),
+        "actions": scores.select("shipment_id", "predicted_claim_amount", "tier").orderBy(*highest).limit(10),
+    })
 
 
 # ---------------------------------------------------------------- inventory and weather
@@ -564,12 +571,20 @@ def weather_impact_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per weather condition: volume, punctuality, actual and predicted transit, and contingencies."""
-    s = _weather_scored(spark, data_dir)
-    return s.groupBy("weather_condition").agg(
+    """Volume, punctuality, transit and contingencies per weather condition, ten sample predictions
+    and ten shipments' contingencies (those that can't just proceed first), by section."""
+    s = reuse(_weather_scored(spark, data_dir).select(
+        "shipment_id", "weather_condition", "is_on_time", "transit_time_hours", "predicted_transit", "contingency"))
+    impact = s.groupBy("weather_condition").agg(
         F.count(F.lit(1)).alias("shipment_count"),
         F.avg("is_on_time").alias("on_time_rate"),
         F.avg("transit_time_hours").alias("avg_transit_time"),
         F.avg("predicted_transit").alias("avg_predicted_transit"),
         F.count_if(F.col("contingency") != "proceed").alias("contingency_actions"),
     ).orderBy(F.col("on_time_rate").asc())
+    samples = s.drop("is_on_time")
+    return stack_sections({
+        "weather_impact": impact,
+        "sample_predictions": samples.drop("contingency").orderBy("shipment_id").limit(10),
+        "actions": samples.orderBy(F.col("contingency") == "proceed", "shipment_id").limit(10),
+    })
