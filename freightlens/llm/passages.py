@@ -4,12 +4,14 @@ Each window of that length belongs to the smallest hash among its shorter grams,
 windows share wherever they stand. Neighbouring windows of one owner form a run. Runs that are
 equal as a whole are settled by counting. What is left is sorted by suffix: a window is the
 prefix of a suffix, compared by polynomial prefix hashes, and neighbours in that order that agree
-over the full length are compared byte by byte.
+over the full length are compared byte by byte. Where one owner has too many bytes for one task, as
+with a passage in a large share of the texts, the digests of its single windows are counted instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from freightlens.session import reuse
 
 GRAM = 100
 BLOCK_BYTES = 2 << 20
+DIGESTS = 1 << 16
 INVERSE = pow(BASE, -1, 2**64)
 
 
@@ -159,8 +162,45 @@ def _sorted_windows(size: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
-    """``doc_id, text_key, start, stop``: byte spans, some of which overlap, of all that occurs more than once."""
+def _digests(size: int):
+    """Every window of each run, with a digest that only equal bytes share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, digests = [], [], []
+
+            def block() -> pa.RecordBatch:
+                of = batch.select(["doc_id", "text_key", "settled"]).take(pa.array(rows, pa.int64()))
+                return pa.RecordBatch.from_arrays([*of.columns, pa.array(starts, pa.int32()), pa.array(digests, pa.binary())],
+                                                  ["doc_id", "text_key", "settled", "start", "digest"])
+
+            for row, (data, start) in enumerate(zip(batch.column("bytes").to_pylist(), batch.column("start").to_pylist())):
+                for at in range(len(data) - size + 1):
+                    rows.append(row)
+                    starts.append(start + at)
+                    digests.append(blake2b(data[at:at + size], digest_size=16).digest())
+                    if len(rows) == DIGESTS:
+                        yield block()
+                        rows, starts, digests = [], [], []
+            yield block()
+
+    return run
+
+
+def _contexts_of(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes of the first run of each kind."""
+    listed = kinds.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")).agg(
+        F.collect_list(F.struct("key", "first.start", "first.stop", (F.col("copies") > 1).alias("settled"))).alias("runs"))
+    found = texts.join(listed.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(listed["_id"]) & (texts["text_key"] == listed["_key"]))
+    return found.select("doc_id", "text_key", "text", "runs").mapInArrow(
+        _contexts, "key long, doc_id long, text_key long, start int, settled boolean, bytes binary")
+
+
+def repeated_spans(docs: DataFrame, size: int = 400, task_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``doc_id, text_key, start, stop``: byte spans, some of which overlap, of all that occurs more than once.
+
+    Runs of one owner meet in one task only up to ``task_bytes``.
+    """
     texts = docs.select("doc_id", "text", text_key())
     columns = ["key", "whole", "start", "stop", "again"]
     packed = reuse(texts.mapInArrow(
@@ -173,13 +213,19 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     # Runs that differ as a whole may share windows; one run of each kind is enough for the others to meet.
     mixed = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key", F.lit(True).alias("mixed"))
     still_open = kinds.join(mixed, "key", "left").where("mixed OR (again AND copies = 1)")
-    listed = still_open.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")).agg(
-        F.collect_list(F.struct("key", "first.start", "first.stop", (F.col("copies") > 1).alias("settled"))).alias("runs"))
-    found = texts.join(listed.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(listed["_id"]) & (texts["text_key"] == listed["_key"]))
-    contexts = found.select("doc_id", "text_key", "text", "runs").mapInArrow(
-        _contexts, "key long, doc_id long, text_key long, start int, settled boolean, bytes binary")
-    rest = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_windows(size), "doc_id long, text_key long, start int, stop int")
-    return settled.unionAll(rest)
+    length = F.col("first.stop") - F.col("first.start")
+    crowded = reuse(still_open.groupBy("key").agg(F.sum(length).alias("n_bytes")).where(F.col("n_bytes") > task_bytes).select("key"))
+    spans = "doc_id long, text_key long, start int, stop int"
+    if crowded.isEmpty():
+        few = still_open
+    else:
+        few = still_open.join(crowded, "key", "left_anti")
+        windows = _contexts_of(still_open.join(crowded, "key", "left_semi"), texts).mapInArrow(
+            _digests(size), "doc_id long, text_key long, settled boolean, start int, digest binary")
+        repeated = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+        settled = settled.unionAll(windows.where("NOT settled").join(repeated, "digest", "left_semi").select(
+            "doc_id", "text_key", "start", (F.col("start") + size).alias("stop")))
+    return settled.unionAll(_contexts_of(few, texts).repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_windows(size), spans))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@ import hashlib
 import random
 from collections import defaultdict
 
-from freightlens.llm.passages import drop_repeated, repeated_passages
+from freightlens.llm.passages import drop_repeated, repeated_passages, repeated_spans
 
 from tests.llm.rows import frame, prose
 
@@ -41,6 +41,16 @@ def test_same_bytes_as_a_walk_over_all_windows(spark):
     assert [i for i in range(len(texts)) if got[i] != want[i]] == []
 
 
+def test_a_passage_with_many_surroundings_does_not_need_one_task(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 120)
+    texts = [prose(rng, 60) + passage + prose(rng, 60) for _ in range(60)] + ["q" * 3000, prose(rng, 200)]
+    marks = [bytearray(len(t)) for t in texts]
+    for span in repeated_spans(frame(spark, texts), task_bytes=2000).collect():
+        marks[span.doc_id][span.start:span.stop] = b"\x01" * (span.stop - span.start)
+    assert [sum(m) for m in marks] == [removed for _, removed, _ in plain([t.encode() for t in texts])]
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark):
     text = prose(random.Random(1), 90)
     docs = frame(spark, [text, text, "a" + text, "own"], [None, None, 3, 3]).selectExpr("*", "1 AS kept", "2 AS spans")
