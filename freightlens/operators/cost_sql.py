@@ -167,3 +167,20 @@ PRICE_ELASTICITY_SQL = f"""{BASE}
 SELECT origin_region, destination_region, service_level, avg(price) AS avg_price, count(*) AS shipment_count,
        count(*) / nullif(avg(price), 0) AS elasticity
 FROM clean GROUP BY ALL"""
+
+
+_MONTHLY = "SELECT *, CAST(date_trunc('month', timezone('UTC', shipment_date)) AS DATE) AS month FROM clean"
+_KEYS = ("origin_region", "service_level", "month")
+_TOTALS = [(r, s, m) for r in (True, False) for s in (True, False) for m in (True, False)]
+
+# One plain grouping for every choice of columns that are totalled over.
+REVENUE_SUBTOTALS_SQL = f"{BASE}, monthly AS ({_MONTHLY}) " + " UNION ALL ".join(
+    "SELECT " + ", ".join(f"{'NULL' if over else 'any_value(' + key + ')'} AS {key}" for key, over in zip(_KEYS, total))
+    + f", {total[0]} AS all_regions, {total[1]} AS all_services, {total[2]} AS all_months, count(*) AS shipment_count, "
+    + "coalesce(sum(revenue), 0.0) AS total_revenue, count(DISTINCT customer_id) AS customer_count FROM monthly GROUP BY "
+    + (", ".join(key for key, over in zip(_KEYS, total) if not over) or "()")
+    for total in _TOTALS)
+
+LANE_CUSTOMERS_EXACT_SQL = f"""{BASE}
+SELECT origin_region, destination_region, count(*) AS shipment_count, count(DISTINCT customer_id) AS customer_count
+FROM clean WHERE CAST(timezone('UTC', shipment_date) AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY 1, 2"""

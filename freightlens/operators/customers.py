@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.columns import safe_div
@@ -161,3 +163,63 @@ def satisfaction_report(feedback: DataFrame) -> DataFrame:
         F.avg("rating").alias("avg_rating"),
         safe_div(F.count_if(F.col("complaint")).cast("double"), F.count(F.lit(1))).alias("complaint_rate"),
     )
+
+
+def customer_scorecard(costed: DataFrame, feedback: DataFrame, incidents: DataFrame, claims: DataFrame, contracts: DataFrame,
+                       as_of: date = date(2026, 1, 1)) -> DataFrame:
+    """Volume, profit, punctuality, surveys, incidents, claims and running contracts of each customer.
+
+    Surveys, incidents and claims are brought to one row per shipment before they meet the shipments, so that
+    several of them on one shipment don't raise its revenue.
+    """
+    surveys = feedback.groupBy("shipment_id").agg(
+        F.count(F.lit(1)).alias("responses"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("ratings"),
+        F.count_if("complaint").alias("complaints"),
+    )
+    troubles = incidents.groupBy("shipment_id").agg(F.count_distinct("incident_id").alias("incidents"))
+    claimed = claims.select("claim_id", "shipment_id", "claim_amount").distinct().groupBy("shipment_id").agg(
+        F.sum("claim_amount").alias("claimed"))
+    facts = costed.select("shipment_id", "customer_id", "revenue", "is_on_time", (F.col("revenue") - F.col("total_cost")).alias("profit"))
+    for per_shipment in (surveys, troubles, claimed):
+        facts = facts.join(per_shipment, "shipment_id", "left")
+    running = contracts.filter(F.lit(as_of).between(F.col("start_date"), F.col("end_date"))).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("running"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    cards = facts.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("shipment_count"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("total_profit"), F.avg("is_on_time").alias("on_time_rate"),
+        total("responses"), total("ratings"), F.sum("rating_sum").alias("rating_sum"), total("complaints"), total("incidents"),
+        F.coalesce(F.sum("claimed"), F.lit(0.0)).alias("claimed_amount"),
+    )
+    return cards.join(running, "customer_id", "left").select(
+        "customer_id", "shipment_count", "total_revenue", "total_profit", "on_time_rate", F.col("responses").alias("response_count"),
+        safe_div("rating_sum", "ratings").alias("avg_rating"), F.col("complaints").alias("complaint_count"),
+        F.col("incidents").alias("incident_count"), "claimed_amount", F.coalesce("running", F.lit(0)).alias("active_contracts"),
+    )
+
+
+def contract_statements(clean: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Monthly shipments and revenue under the contract in force on the ship date, with progress to its minimum.
+
+    Where contracts overlap, the one that started last counts, then the highest id. Shipments are first counted per
+    customer and day, which bounds what a large customer brings to the join. Contracts are listed under each month
+    that they touch, so the join has an equality on customer and month, and only their first and last month need the
+    comparison of dates.
+    """
+    month = F.trunc("day", "month")
+    daily = clean.groupBy("customer_id", F.to_date("shipment_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")).withColumn("month", month)
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    terms = contracts.filter(F.col("start_date") <= F.col("end_date")).select(
+        "customer_id", F.explode(months).alias("month"), "start_date", "end_date", "contract_id", "min_shipments")
+    in_force = F.col("day").between(F.col("start_date"), F.col("end_date"))
+    newest = F.max(F.when(in_force, F.struct("start_date", "contract_id", "min_shipments")))
+    placed = daily.join(terms, ["customer_id", "month"], "left").groupBy("customer_id", "month", "day", "n", "revenue").agg(newest.alias("c"))
+    monthly = placed.groupBy("customer_id", F.col("c.contract_id").alias("contract_id"), "month").agg(
+        F.sum("n").alias("shipment_count"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.max("c.min_shipments").alias("min_shipments"))
+    so_far = Window.partitionBy("customer_id", "contract_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    to_date = F.when(F.col("contract_id").isNotNull(), F.sum("shipment_count").over(so_far))
+    met = F.when(F.col("contract_id").isNotNull(), F.coalesce(F.col("shipments_to_date") >= F.col("min_shipments"), F.lit(False)))
+    return monthly.withColumn("shipments_to_date", to_date).select(
+        "customer_id", "contract_id", "month", "shipment_count", "total_revenue", "shipments_to_date", "min_shipments", met.alias("met_minimum"))

@@ -2,6 +2,7 @@
 
 from freightlens import params
 from freightlens.operators.cleaning_sql import BASE
+from freightlens.operators.cost_sql import CBASE
 
 CUSTOMER_METRICS_CTE = """cm AS (
     SELECT customer_id, count(*) AS shipment_count, coalesce(sum(revenue), 0.0) AS total_revenue,
@@ -195,3 +196,29 @@ UNION ALL SELECT 'weight', weight_violation, count(*) FROM wv GROUP BY weight_vi
 UNION ALL SELECT 'hazmat', hazmat_violation, count(*) FROM hz WHERE hazmat_violation IS NOT NULL GROUP BY hazmat_violation
 UNION ALL SELECT 'export', 'export_violation', count(*) FILTER (WHERE export_violation) FROM tv
 UNION ALL SELECT 'import', 'import_violation', count(*) FILTER (WHERE import_violation) FROM tv"""
+
+
+CUSTOMER_SCORECARD_SQL = f"""{CBASE}, mine AS (SELECT shipment_id, customer_id FROM clean),
+f AS (SELECT customer_id, count(*) AS n, avg(rating) AS rating, count(*) FILTER (WHERE complaint) AS complaints
+      FROM feedback JOIN mine USING (shipment_id) GROUP BY 1),
+i AS (SELECT customer_id, count(DISTINCT incident_id) AS n FROM incidents JOIN mine USING (shipment_id) GROUP BY 1),
+a AS (SELECT customer_id, sum(claim_amount) AS amount FROM (SELECT DISTINCT ON (claim_id) * FROM claims) JOIN mine USING (shipment_id) GROUP BY 1),
+k AS (SELECT customer_id, count(*) AS n FROM contracts WHERE DATE '2026-01-01' BETWEEN start_date AND end_date GROUP BY 1),
+s AS (SELECT customer_id, count(*) AS shipment_count, coalesce(sum(revenue), 0.0) AS total_revenue,
+             coalesce(sum(revenue - total_cost), 0.0) AS total_profit, avg(is_on_time) AS on_time_rate FROM costs GROUP BY 1)
+SELECT s.*, coalesce(f.n, 0) AS response_count, f.rating AS avg_rating, coalesce(f.complaints, 0) AS complaint_count,
+       coalesce(i.n, 0) AS incident_count, coalesce(a.amount, 0.0) AS claimed_amount, coalesce(k.n, 0) AS active_contracts
+FROM s LEFT JOIN f USING (customer_id) LEFT JOIN i USING (customer_id) LEFT JOIN a USING (customer_id) LEFT JOIN k USING (customer_id)"""
+
+# Every shipment against all contracts of its customer.
+CONTRACT_STATEMENTS_SQL = f"""{BASE}, d AS (SELECT *, CAST(timezone('UTC', shipment_date) AS DATE) AS day FROM clean),
+j AS (
+    SELECT d.customer_id, c.contract_id, CAST(date_trunc('month', d.day) AS DATE) AS month, d.revenue, c.min_shipments
+    FROM d LEFT JOIN contracts c ON c.customer_id = d.customer_id AND d.day BETWEEN c.start_date AND c.end_date
+    QUALIFY row_number() OVER (PARTITION BY d.shipment_id ORDER BY c.start_date DESC, c.contract_id DESC) = 1),
+m AS (SELECT customer_id, contract_id, month, count(*) AS shipment_count, coalesce(sum(revenue), 0.0) AS total_revenue, any_value(min_shipments) AS least
+      FROM j GROUP BY 1, 2, 3)
+SELECT customer_id, contract_id, month, shipment_count, total_revenue,
+       CASE WHEN contract_id IS NOT NULL THEN CAST(sum(shipment_count) OVER w AS BIGINT) END AS shipments_to_date, least AS min_shipments,
+       CASE WHEN contract_id IS NOT NULL THEN coalesce(sum(shipment_count) OVER w >= least, false) END AS met_minimum
+FROM m WINDOW w AS (PARTITION BY customer_id, contract_id ORDER BY month)"""

@@ -168,3 +168,23 @@ def hours_of_service(trips: DataFrame) -> DataFrame:
         "driver_id", "log_date", "drive_start_time", "drive_end_time", "prev_drive_end", "daily_drive_hours",
         "weekly_drive_hours", "violation",
     )
+
+
+def trip_readiness(trips: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each trip with its vehicle's last service reading from an earlier day, and whether maintenance fell due on the way.
+
+    Trips and readings of a vehicle are put in one line by day, trips first, and each trip looks back at the last
+    reading. So no trip is compared with more than one reading.
+    """
+    # Of several readings on a day the highest mileage counts, then the least distance to the next service.
+    daily = readings.groupBy("vehicle_id", F.col("date").alias("day")).agg(
+        F.max(F.struct("current_mileage", (-F.col("miles_until_next_service")).alias("due"))).alias("r"))
+    noted = daily.select("vehicle_id", "day", F.struct(F.col("day").alias("date"), (-F.col("r.due")).alias("miles")).alias("reading"))
+    begun = trips.select("trip_id", "vehicle_id", "trip_start", "miles", F.to_date("trip_start").alias("day")).distinct()
+    line = Window.partitionBy("vehicle_id").orderBy("day", F.col("trip_id").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = begun.unionByName(noted, allowMissingColumns=True).withColumn("reading", F.last("reading", ignorenulls=True).over(line))
+    return both.filter(F.col("trip_id").isNotNull()).select(
+        "trip_id", "vehicle_id", "trip_start", F.col("reading.date").alias("reading_date"),
+        F.date_diff("day", "reading.date").alias("reading_age_days"), F.col("reading.miles").alias("miles_until_next_service"),
+        (F.col("reading.miles") < F.col("miles")).alias("service_due"),
+    )

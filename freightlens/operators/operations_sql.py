@@ -257,3 +257,70 @@ SELECT timestamp, service_level, on_time_percentage, baseline_on_time, avg_delay
        || printf('%.1f', round(avg_delay, 1)) || ' h (baseline ' || printf('%.1f', round(baseline_avg_delay, 1)) || ' h)'
        AS alert_message
 FROM kpi WHERE on_time_percentage < baseline_on_time - 0.1 OR avg_delay > baseline_avg_delay + 0.5"""
+
+
+DELIVERY_RECONCILIATION_SQL = f"""{BASE}, ids AS (SELECT shipment_id FROM clean UNION SELECT shipment_id FROM tracking_events),
+r AS (
+    SELECT i.shipment_id, c.delivery_date AS order_delivered, c.shipment_id IS NULL AS no_order,
+           (SELECT min(event_timestamp) FROM tracking_events t WHERE t.shipment_id = i.shipment_id AND status = 'Delivered') AS scan_delivered,
+           i.shipment_id NOT IN (SELECT shipment_id FROM tracking_events) AS no_scan
+    FROM ids i LEFT JOIN clean c USING (shipment_id)),
+g AS (SELECT *, (floor(epoch(scan_delivered)) - floor(epoch(order_delivered))) / 3600.0 AS gap_hours FROM r)
+SELECT shipment_id, order_delivered, scan_delivered, gap_hours,
+       CASE WHEN no_order THEN 'no_shipment' WHEN no_scan THEN 'no_scans'
+            WHEN coalesce(order_delivered, scan_delivered) IS NULL THEN 'undelivered'
+            WHEN scan_delivered IS NULL THEN 'scan_missing' WHEN order_delivered IS NULL THEN 'order_missing'
+            WHEN abs(gap_hours) > 1 THEN 'time_differs' ELSE 'match' END AS finding
+FROM g"""
+
+# The backlog is counted anew for every day, as the stays begun but not ended by its end.
+FACILITY_BACKLOG_SQL = """WITH u AS (SELECT DISTINCT ON (event_id) * FROM tracking_events),
+s AS (
+    SELECT * FROM (
+        SELECT location_id, status, event_timestamp AS came, lead(event_timestamp) OVER (PARTITION BY shipment_id ORDER BY event_timestamp, event_id) AS went
+        FROM u) WHERE status = 'At facility' AND location_id IS NOT NULL),
+d AS (SELECT location_id, CAST(timezone('UTC', came) AS DATE) AS a, CAST(timezone('UTC', went) AS DATE) AS b,
+             (floor(epoch(went)) - floor(epoch(came))) / 3600.0 AS hours FROM s),
+days AS (SELECT location_id, a AS day FROM d UNION SELECT location_id, b FROM d WHERE b IS NOT NULL)
+SELECT g.location_id, g.day, count(*) FILTER (WHERE a = day) AS arrivals, count(*) FILTER (WHERE b = day) AS departures,
+       count(*) FILTER (WHERE a <= day AND (b IS NULL OR b > day)) AS backlog, avg(hours) FILTER (WHERE b = day) AS avg_stay_hours
+FROM days g JOIN d USING (location_id) GROUP BY 1, 2"""
+
+DELAY_BREAKDOWN_SQL = f"""{BASE}, {TIMELINE_CTE},
+w AS (
+    SELECT *, (floor(epoch(lead(event_timestamp) OVER o)) - floor(epoch(event_timestamp))) / 3600.0 AS wait
+    FROM tl WINDOW o AS (PARTITION BY shipment_id ORDER BY event_timestamp, event_id)),
+longest AS (
+    SELECT shipment_id, wait, location_id FROM w WHERE wait IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY wait DESC, event_timestamp, event_id) = 1),
+sums AS (
+    SELECT shipment_id, sum(wait) FILTER (WHERE status = 'At facility') AS f, sum(wait) FILTER (WHERE status = 'In transit') AS t,
+           sum(wait) FILTER (WHERE status = 'Out for delivery') AS l, sum(wait) AS total
+    FROM w GROUP BY 1)
+SELECT shipment_id, delivery_delay_hours AS delay_hours, coalesce(f, 0.0) AS facility_hours, coalesce(t, 0.0) AS transit_hours,
+       coalesce(l, 0.0) AS last_mile_hours, coalesce(total, 0.0) - coalesce(f, 0.0) - coalesce(t, 0.0) - coalesce(l, 0.0) AS other_hours,
+       wait AS longest_wait_hours, location_id AS longest_wait_location
+FROM features LEFT JOIN sums USING (shipment_id) LEFT JOIN longest USING (shipment_id)
+WHERE delivery_date > promised_delivery_date"""
+
+TRACKING_LOAD_SQL = """WITH u AS (SELECT DISTINCT ON (event_id) * FROM tracking_events),
+s AS (SELECT *, CASE lower(trim(status)) WHEN 'at facility' THEN 'At facility' WHEN 'in transit' THEN 'In transit'
+                WHEN 'out for delivery' THEN 'Out for delivery' WHEN 'delivered' THEN 'Delivered' END AS known FROM u)
+SELECT event_id, shipment_id, event_timestamp, coalesce(known, status) AS status, location_id, promised_delivery_hours, elapsed_hours,
+       promised_delivery_time, CAST(date_trunc('month', timezone('UTC', event_timestamp)) AS DATE) AS scan_month,
+       CASE WHEN shipment_id NOT IN (SELECT shipment_id FROM shipments) THEN 'unknown_shipment'
+            WHEN location_id IS NULL OR location_id NOT IN (SELECT facility_id FROM facilities) THEN 'unknown_location'
+            WHEN known IS NULL THEN 'unknown_status' END AS problem
+FROM s"""
+
+HUB_SAVINGS_BY_REGION_SQL = f"""{BASE}, {NEAREST_CTE}
+SELECT c.origin_region, count(*) AS shipment_count, coalesce(sum(hs.distance_miles - hub_distance), 0.0) AS total_distance_savings,
+       coalesce(sum(0.15 * (hs.distance_miles - hub_distance)), 0.0) AS total_cost_savings
+FROM hs JOIN clean c USING (shipment_id) GROUP BY 1 ORDER BY 4 DESC"""
+
+# Every trip against all earlier readings of its vehicle.
+TRIP_READINESS_SQL = """WITH t AS (SELECT DISTINCT ON (trip_id) trip_id, vehicle_id, trip_start, miles, CAST(timezone('UTC', trip_start) AS DATE) AS day FROM trips)
+SELECT trip_id, t.vehicle_id, trip_start, r.date AS reading_date, t.day - r.date AS reading_age_days, r.miles_until_next_service,
+       r.miles_until_next_service < t.miles AS service_due
+FROM t LEFT JOIN vehicle_readings r ON r.vehicle_id = t.vehicle_id AND r.date < t.day
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY r.date DESC NULLS LAST, r.current_mileage DESC, r.miles_until_next_service NULLS LAST) = 1"""

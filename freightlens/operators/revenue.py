@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,37 @@ def capacity_utilization(clean: DataFrame, capacity: DataFrame) -> DataFrame:
         F.col("utilization").desc_nulls_last()
     )
 
+
+def revenue_subtotals(clean: DataFrame) -> DataFrame:
+    """Revenue, volume and customers by origin region, service level and month, with every subtotal.
+
+    ``all_regions``, ``all_services`` and ``all_months`` tell a subtotal from the row of a missing value. Shipments are
+    first counted per customer within the finest grouping, so that only those counts are repeated for the eight
+    groupings, and a customer still counts once in each subtotal.
+    """
+    keys = ("origin_region", "service_level", "month")
+    per_customer = clean.groupBy("origin_region", "service_level", F.to_date(F.date_trunc("month", "shipment_date")).alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
+    flags = [(F.grouping(k) == 1).alias(name) for k, name in zip(keys, ("all_regions", "all_services", "all_months"))]
+    return per_customer.cube(*keys).agg(
+        *flags, F.sum("n").alias("shipment_count"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.count_distinct("customer_id").alias("customer_count"))
+
+
+# Registers of a distinct-count sketch, as a power of two: 2**14 give a standard error of 0.8%.
+SKETCH_SIZE = 14
+
+
+def lane_days(clean: DataFrame) -> DataFrame:
+    """One summary per regional lane and day: the number of shipments, and a sketch of who sent them."""
+    return clean.groupBy(*LANE, F.to_date("shipment_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("shipment_count"), F.hll_sketch_agg("customer_id", SKETCH_SIZE).alias("customers"))
+
+
+def lane_customers(days: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Shipments and different customers per lane over a span of days (both ends included), from ``lane_days`` alone.
+
+    Sketches of several days merge into that of all their customers, so one who came back counts once.
+    """
+    return days.filter(F.col("day").between(first_day, last_day)).groupBy(*LANE).agg(
+        F.sum("shipment_count").alias("shipment_count"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_count"))

@@ -162,3 +162,97 @@ def tracking_messages(eta: DataFrame, clean: DataFrame) -> DataFrame:
         F.lit(". About "), fixed1("estimated_hours_remaining"), F.lit(" hours to go."),
     )
     return eta.join(customers, "shipment_id").select("shipment_id", "customer_id", msg.alias("customer_message"))
+
+
+def delivery_reconciliation(clean: DataFrame, events: DataFrame, max_gap_hours: float = 1.0) -> DataFrame:
+    """Each shipment's delivery in the order system beside its delivery scan, with what is wrong between them.
+
+    Scans are reduced to one row per shipment before the join. A minimum doesn't change with replays, so they
+    needn't be removed first.
+    """
+    orders = clean.select("shipment_id", F.col("delivery_date").alias("order_delivered"), F.lit(True).alias("_ordered"))
+    scans = events.groupBy("shipment_id").agg(
+        F.min(F.when(F.col("status") == "Delivered", F.col("event_timestamp"))).alias("scan_delivered"),
+        F.lit(True).alias("_scanned"),
+    )
+    gap = hours_between("scan_delivered", "order_delivered")
+    finding = (
+        F.when(F.col("_ordered").isNull(), "no_shipment")
+        .when(F.col("_scanned").isNull(), "no_scans")
+        .when(F.col("order_delivered").isNull() & F.col("scan_delivered").isNull(), "undelivered")
+        .when(F.col("scan_delivered").isNull(), "scan_missing")
+        .when(F.col("order_delivered").isNull(), "order_missing")
+        .when(F.abs(gap) > max_gap_hours, "time_differs")
+        .otherwise("match")
+    )
+    return orders.join(scans, "shipment_id", "full_outer").select(
+        "shipment_id", "order_delivered", "scan_delivered", gap.alias("gap_hours"), finding.alias("finding")
+    )
+
+
+def facility_backlog(events: DataFrame) -> DataFrame:
+    """Packages that arrived at, left and remained at each facility per day, and how long the leaving ones stayed.
+
+    A stay runs from an 'At facility' scan to the package's next scan. Each stay gives an arrival and, once it has
+    ended, a departure. They are counted per facility and day first, so the running balance sees one row a day,
+    however many packages a hub handles.
+    """
+    left_at = F.lead("event_timestamp").over(_scan_order())
+    stays = unique_scans(events).withColumn("_left", left_at).filter(
+        (F.col("status") == "At facility") & F.col("location_id").isNotNull()
+    )
+    none = F.lit(None).cast("double")
+    arrival = F.struct(F.col("event_timestamp").alias("at"), F.lit(1).alias("came"), F.lit(0).alias("went"), none.alias("hours"))
+    departure = F.struct(F.col("_left").alias("at"), F.lit(0).alias("came"), F.lit(1).alias("went"),
+                         hours_between("_left", "event_timestamp").alias("hours"))
+    moves = stays.select("location_id", F.explode(F.array(arrival, departure)).alias("m")).filter(F.col("m.at").isNotNull())
+    daily = moves.groupBy("location_id", F.to_date("m.at").alias("day")).agg(
+        F.sum("m.came").alias("arrivals"), F.sum("m.went").alias("departures"), F.avg("m.hours").alias("avg_stay_hours")
+    )
+    so_far = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "location_id", "day", "arrivals", "departures",
+        F.sum(F.col("arrivals") - F.col("departures")).over(so_far).alias("backlog"), "avg_stay_hours",
+    )
+
+
+WAITS = {"facility_hours": "At facility", "transit_hours": "In transit", "last_mile_hours": "Out for delivery"}
+
+
+def delay_breakdown(features: DataFrame, events: DataFrame) -> DataFrame:
+    """Where late shipments lost their time: hours by the state they waited in, and the longest wait.
+
+    The time between two scans counts for the state and place of the earlier one.
+    """
+    late = features.filter(F.col("delivery_date") > F.col("promised_delivery_date")).select(
+        "shipment_id", F.col("delivery_delay_hours").alias("delay_hours")
+    )
+    wait = hours_between(F.lead("event_timestamp").over(_scan_order()), "event_timestamp")
+    waits = unique_scans(events).withColumn("wait", wait).filter(F.col("wait").isNotNull())
+    known = F.coalesce(F.col("status").isin(*WAITS.values()), F.lit(False))
+    # The largest wait; of equal ones that of the earliest scan.
+    longest = F.max(F.struct("wait", -F.unix_micros("event_timestamp"), -F.col("event_id"), "location_id"))
+    per_shipment = waits.groupBy("shipment_id").agg(
+        *[F.sum(F.when(F.col("status") == status, F.col("wait"))).alias(name) for name, status in WAITS.items()],
+        F.sum(F.when(~known, F.col("wait"))).alias("other_hours"), longest.alias("longest"),
+    )
+    return late.join(per_shipment, "shipment_id", "left").select(
+        "shipment_id", "delay_hours", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in (*WAITS, "other_hours")],
+        F.col("longest.wait").alias("longest_wait_hours"), F.col("longest.location_id").alias("longest_wait_location"),
+    )
+
+
+def checked_scans(events: DataFrame, shipments: DataFrame, facilities: DataFrame) -> DataFrame:
+    """One row per scan with its month, the usual spelling of its status, and what is wrong with it (NULL: nothing)."""
+    spelling = F.create_map(*[F.lit(x) for status in TRACKING_STATUSES for x in (status.lower(), status)])
+    known = F.try_element_at(spelling, F.lower(F.trim("status")))
+    problem = (
+        F.when(F.col("_shipment").isNull(), "unknown_shipment")
+        .when(F.col("_facility").isNull(), "unknown_location")
+        .when(F.col("_known").isNull(), "unknown_status")
+    )
+    shipped = shipments.select("shipment_id", F.lit(True).alias("_shipment")).distinct()
+    placed = facilities.select(F.col("facility_id").alias("location_id"), F.lit(True).alias("_facility"))
+    joined = unique_scans(events).join(shipped, "shipment_id", "left").join(placed, "location_id", "left").withColumn("_known", known)
+    return joined.select(*[F.coalesce("_known", "status").alias(c) if c == "status" else F.col(c) for c in events.columns],
+                         F.to_date(F.date_trunc("month", "event_timestamp")).alias("scan_month"), problem.alias("problem"))

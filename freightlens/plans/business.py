@@ -5,11 +5,14 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import carbon, cost, customers, revenue
 from freightlens.plans.common import clean, features, table
+from freightlens.session import new_work_path
 
 
 def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +177,41 @@ def dissatisfaction_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satisfaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.satisfaction_report(table(spark, data_dir, "feedback"))
+
+
+def customer_scorecard(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    """What an account manager needs to know about each customer before a renewal."""
+    facts = [table(spark, data_dir, name) for name in ("feedback", "incidents", "claims", "contracts")]
+    return customers.customer_scorecard(_costs(spark, data_dir), *facts, as_of)
+
+
+def contract_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of each contract, and of shipments under none."""
+    return customers.contract_statements(clean(spark, data_dir), table(spark, data_dir, "contracts"))
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, volume and customers by region, service and month with all subtotals."""
+    return revenue.revenue_subtotals(clean(spark, data_dir))
+
+
+def store_lane_days(shipments: DataFrame, path: str) -> None:
+    """Summarise cleaned shipments per lane and day into the store at ``path``, one folder a day.
+
+    Days already stored and not among these shipments stay as they are, so a new day is added from its own
+    shipments alone.
+    """
+    days = revenue.lane_days(shipments).repartition("day")
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def lane_customers(spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), last_day: date = date(2025, 12, 31),
+                   store: str | None = None) -> DataFrame:
+    """Different customers per lane over a span of days, answered from the stored daily summaries.
+
+    Give the ``store`` of an earlier ``store_lane_days`` to ask it again without reading shipments.
+    """
+    if store is None:
+        store = new_work_path(spark, "lane_days")
+        store_lane_days(clean(spark, data_dir), store)
+    return revenue.lane_customers(spark.read.parquet(store), first_day, last_day)

@@ -14,7 +14,7 @@ from freightlens import params
 from freightlens.functions.frames import stack_sections
 from freightlens.operators import cleaning, performance, quality
 from freightlens.plans.common import features, table
-from freightlens.session import new_work_path, reuse
+from freightlens.session import new_work_path, reuse, stored_path
 from freightlens.sources import io, schemas
 
 
@@ -65,13 +65,14 @@ def shipment_enrichment(spark: SparkSession, data_dir: str, output_path: str | N
                         as_of: datetime = params.DEFAULT_AS_OF) -> DataFrame:
     """Validate, check, clean and enrich raw shipments, store them by ship year, and return the stored table.
 
+    A rerun replaces the table, which lies at ``output_path`` or else always at the same place in the shared folder.
     The declared-schema check runs before any Spark job. The stored table is read back, so
     later consumers start from the written files instead of recomputing the enrichment.
     """
     raw = spark.read.parquet(io.table_path(data_dir, "shipments"))
     io.require_columns(raw, schemas.SHIPMENTS)
     shipments = table(spark, data_dir, "shipments")
-    path = output_path or new_work_path(spark, "enriched_shipments")
+    path = output_path or stored_path(spark, "enriched_shipments")
     run_enrichment(shipments, path, as_of)
     return spark.read.parquet(path).select(
         *cleaning.SHIPMENT_COLUMNS, *cleaning.FEATURE_COLUMNS, *cleaning.ROUTE_CONTEXT_COLUMNS
@@ -87,7 +88,7 @@ def run_enrichment(shipments: DataFrame, path: str, as_of: datetime = params.DEF
     metrics = shipments.sparkSession.createDataFrame(
         rows, "check_type string, check_parameter string, issue_count bigint"
     )
-    io.write_partitioned_parquet(cleaning.enrich_shipments(shipments, as_of), path, "shipment_year")
+    io.replace_table(cleaning.enrich_shipments(shipments, as_of), path, "shipment_year")
     return metrics
 
 

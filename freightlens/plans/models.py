@@ -397,30 +397,35 @@ def _classifier(label: str, trees: int = 100) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, seed=SEED, **TREE_TUNING)
 
 
-def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident probability of current shipments from a forest trained on earlier ones, graded."""
+def _scored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shipments with their lane and the incident probability from a forest trained on earlier ones."""
     rows = risk.add_risk_factors(clean(spark, data_dir)).withColumn("had_incident", F.col("had_incident").cast("double"))
     history = rows.filter((F.col("shipment_date") < instant(RISK_CUTOFF)) & F.col("had_incident").isNotNull())
     current = rows.filter(F.col("shipment_date") >= instant(RISK_CUTOFF))
     model = ml.fit(history, RISK, _classifier("had_incident"))
     scored = ml.score(model, current, RISK, "risk_score", probability=True)
     return scored.withColumn("risk_level", risk.risk_level()).select(
-        "shipment_id", "risk_score", "risk_level", risk.risk_action().alias("action")
+        "shipment_id", "risk_score", "risk_level", risk.risk_action().alias("action"), "origin_region", "destination_region"
     )
 
 
+def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident probability of current shipments, graded, with an advice."""
+    return _scored_risk(spark, data_dir).drop("origin_region", "destination_region")
+
+
+def lane_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean incident probability and volume per regional lane of current shipments, riskiest lanes first."""
+    return risk.lane_risk(_scored_risk(spark, data_dir)).drop("high_risk_shipments")
+
+
 def risk_report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The ten likeliest incidents, the risk of every regional lane, and how many shipments need which action."""
-    scored = reuse(risk_model(spark, data_dir))
-    lanes = clean(spark, data_dir).select("shipment_id", "origin_region", "destination_region")
-    lane_risk = scored.join(lanes, "shipment_id").groupBy("origin_region", "destination_region").agg(
-        F.avg("risk_score").alias("avg_risk"),
-        F.count(F.lit(1)).alias("shipment_count"),
-        F.count_if(F.col("risk_level") == "High").alias("high_risk_shipments"),
-    )
+    scored = reuse(_scored_risk(spark, data_dir))
+    top = scored.drop("origin_region", "destination_region").orderBy(F.col("risk_score").desc_nulls_last(), "shipment_id")
     return {
-        "top_shipments": scored.orderBy(F.col("risk_score").desc_nulls_last(), "shipment_id").limit(10),
-        "lanes": lane_risk,
+        "top_shipments": top.limit(10),
+        "lanes": risk.lane_risk(scored),
         "actions": scored.groupBy("risk_level", "action").agg(F.count(F.lit(1)).alias("shipment_count")),
     }
 

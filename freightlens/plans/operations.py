@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import compliance, demand, fleet, network, risk, tracking
 from freightlens.plans.common import clean, features, table
-from freightlens.session import reuse
+from freightlens.session import reuse, stored_path
+from freightlens.sources import io
 
 
 def driver_safety(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +193,43 @@ def hub_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_recommendations(spark: SparkSession, data_dir: str, min_savings: float = 100000.0) -> DataFrame:
     return network.hub_recommendations(_hub_savings(spark, data_dir), min_savings)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str, max_gap_hours: float = 1.0) -> DataFrame:
+    """Deliveries in the order system against delivery scans, with every disagreement named."""
+    return tracking.delivery_reconciliation(clean(spark, data_dir), table(spark, data_dir, "tracking_events"), max_gap_hours)
+
+
+def facility_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, departures and packages left behind per facility and day."""
+    return tracking.facility_backlog(table(spark, data_dir, "tracking_events"))
+
+
+def delay_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each late shipment lost its time."""
+    return tracking.delay_breakdown(features(spark, data_dir), table(spark, data_dir, "tracking_events"))
+
+
+def tracking_load(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Nightly load of package scans: good ones stored by month, faulty ones set aside in a table of their own.
+
+    Returns the rows of both stored tables. A rerun replaces both.
+    """
+    events, shipments, facilities = (table(spark, data_dir, name) for name in ("tracking_events", "shipments", "facilities"))
+    checked = reuse(tracking.checked_scans(events, shipments, facilities))
+    path = output_path or stored_path(spark, "tracking")
+    io.replace_table(checked.filter(F.col("problem").isNull()).drop("problem"), f"{path}/scans", "scan_month")
+    io.replace_table(checked.filter(F.col("problem").isNotNull()), f"{path}/quarantine")
+    both = spark.read.parquet(f"{path}/scans").unionByName(spark.read.parquet(f"{path}/quarantine"), allowMissingColumns=True)
+    return both.select(*checked.columns)
+
+
+def hub_savings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance and cost saved, or lost, per origin region by the way through the nearest hub."""
+    hubs = network.hubs_from_facilities(table(spark, data_dir, "facilities"))
+    return network.hub_savings_by_region(network.nearest_hub(clean(spark, data_dir), hubs))
+
+
+def trip_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with its vehicle's last service reading before it set out."""
+    return fleet.trip_readiness(table(spark, data_dir, "trips"), table(spark, data_dir, "vehicle_readings"))

@@ -41,6 +41,11 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def stored_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the table of this name when its caller names no folder: the same place in every run."""
+    return f"{shared_dir(spark).rstrip('/')}/stored/{name}"
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage at a reliable checkpoint in the shared folder.
 

@@ -7,6 +7,7 @@ filters and projections applied later are pushed into the Parquet scan by Cataly
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,20 +125,20 @@ def write_stream(df: DataFrame, output_mode: str, sink_format: str, path: str |
     return writer.start(path) if path is not None else writer.start()
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str,
-                              max_records_per_file: int = 5_000_000) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet partitioned by one low-cardinality column.
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None, max_records_per_file: int = 5_000_000) -> None:
+    """Store ``df`` as Parquet at ``path`` in place of the table that an earlier run left there.
 
-    No shuffle by the partition column: with few values (ship years) that would send each
-    value's rows to one task. Each task writes at most one file per value it holds, split
-    at ``max_records_per_file`` rows.
+    Only a table with the same columns is replaced. If the folder holds anything else, the write fails.
+
+    There is no shuffle by the partition column: with few values (ship years) that would send each value's rows to
+    one task. Each task writes at most one file per value it holds, split at ``max_records_per_file`` rows.
     """
-    (
-        df.write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    try:
+        replaces = set(df.sparkSession.read.parquet(path).columns) == set(df.columns)
+    except AnalysisException as e:
+        replaces = e.getCondition() == "UNABLE_TO_INFER_SCHEMA"  # a folder without any file
+    writer = df.write.mode("overwrite" if replaces else "errorifexists").option("maxRecordsPerFile", max_records_per_file)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
 
 def export_json(df: DataFrame, key: str, path: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def test_json_export_round_trip(spark, sf_dir, tmp_path):
 def test_partitioned_parquet_write(spark, sf_dir, tmp_path):
     out = str(tmp_path / "by_year")
     df = cleaning.enrich_shipments(io.read_table(spark, sf_dir, "shipments"))
-    io.write_partitioned_parquet(df, out, "shipment_year")
+    io.replace_table(df, out, "shipment_year")
     back = spark.read.parquet(out)
     assert back.count() == df.count()
     assert back.filter(F.col("shipment_year") == 1900).count() == df.filter(F.col("shipment_year") == 1900).count()
