@@ -18,13 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freightlens import params
 from freightlens.functions.columns import fixed1, lookup
 from freightlens.functions.frames import join_small
 from freightlens.session import reuse
+from freightlens.sources import io
 from freightlens.sources.schemas import DASHBOARD, STATUS_PAYLOAD
 
 ENRICHED_COLUMNS = [
@@ -41,6 +44,8 @@ ALERT_COLUMNS = [
 ]
 TRAILING_SECONDS = 300
 BUCKET_SECONDS = 3600
+WINDOW_LENGTH = "5 minutes"
+LATENESS = "2 hours"
 
 
 def _decoded(raw: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def with_baselines(kpis: DataFrame, baselines: Mapping[str, tuple[float, float]]
 
 
 def kpi_windows(events: DataFrame, baselines: Mapping[str, tuple[float, float]] = params.KPI_BASELINES,
-                length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+                length: str = WINDOW_LENGTH, slide: str = "1 minute") -> DataFrame:
     """KPIs per service level and sliding window, stamped with the window end, plus baselines."""
     grouped = events.filter(F.col("service_level").isNotNull()).groupBy(
         F.window("current_status_time", length, slide).alias("w"), "service_level"
@@ -171,61 +176,50 @@ def alerts(kpis: DataFrame, on_time_margin: float = 0.1, delay_margin: float = 0
     return kpis.filter(F.coalesce(breach, F.lit(False))).withColumn("alert_message", message).select(*ALERT_COLUMNS)
 
 
-def ensure_dashboard(spark: SparkSession, path: str) -> None:
-    """Create the dashboard store empty if it does not exist yet.
+def activity_periods(events: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Periods in which each vehicle kept reporting; a silence longer than ``max_gap_seconds`` ends one."""
+    session = F.session_window("current_status_time", f"{max_gap_seconds} seconds")
+    return events.groupBy(session.alias("w"), "vehicle_id").agg(
+        F.min("current_status_time").alias("started_at"), F.max("current_status_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("event_count"), F.sum("is_delayed").cast("bigint").alias("delayed_count"),
+    ).select("vehicle_id", "started_at", "ended_at", "event_count", "delayed_count")
 
-    The store is Parquet with the 8 declared columns, partitioned by micro-batch id; the empty
-    seed partition ``batch_id=-1`` fixes the schema before the first window arrives.
-    """
+
+def ensure_store(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create the store at ``path`` empty, with its columns, if there is none yet."""
     try:
-        spark.read.schema(DASHBOARD).parquet(path).limit(0).collect()
-    except Exception:
-        spark.createDataFrame([], DASHBOARD).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spark.createDataFrame([], schema).write.parquet(path)
 
 
-def stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The rows of a store in its declared columns, without the batch ids that name its folders."""
-    return spark.read.schema(schema).parquet(f"{path}/batch_id=*")
+def watched_events(raw_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Decoded events of a stream, each payload once, for events at most ``lateness`` behind the latest one."""
+    return unique_events(decode_status_events(raw_stream).withWatermark("current_status_time", lateness))
 
 
-def start_monitor(spark: SparkSession, raw_stream: DataFrame, dashboard_path: str, alerts_path: str,
-                  checkpoint_path: str, baselines: Mapping[str, tuple[float, float]] = params.KPI_BASELINES,
-                  lateness: str = "2 hours", available_now: bool = False):
-    """Start the monitor on a stream of raw status records.
+def start_monitor(spark: SparkSession, raw_stream: DataFrame, dashboard_path: str, checkpoint_path: str,
+                  baselines: Mapping[str, tuple[float, float]] = params.KPI_BASELINES, available_now: bool = False):
+    """Append the KPI windows of a stream of raw status records to the dashboard store as they close.
 
-    Each micro-batch appends the windows the watermark has closed to the dashboard store and
-    their breaches to the alert store. Batch output goes to a folder named by the batch id and
-    is overwritten on replay, so a restart from the checkpoint neither loses nor repeats windows.
+    The store keeps a log of the files that belong to it, so a restart from the checkpoint neither loses nor repeats
+    windows, and any Spark reader of the folder sees exactly its rows.
     """
-    ensure_dashboard(spark, dashboard_path)
-    events = decode_status_events(raw_stream).withWatermark("current_status_time", lateness)
-    windows = kpi_windows(unique_events(events), baselines)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{dashboard_path}/batch_id={batch_id}")
-            alerts(batch).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = (
-        windows.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write_batch)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    ensure_store(spark, dashboard_path, DASHBOARD)
+    return io.write_stream(kpi_windows(watched_events(raw_stream), baselines), "append", "parquet", dashboard_path, checkpoint_path, available_now)
+
+
+def start_alerts(spark: SparkSession, dashboard_path: str, alerts_path: str, checkpoint_path: str, available_now: bool = False):
+    """Append an alert for each window in the dashboard store that breaks its baseline.
+
+    Start it once the monitor has stored its first batch; from then on the store's log says which files count.
+    """
+    windows = io.read_stream(spark, "parquet", schema=DASHBOARD, path=dashboard_path)
+    return io.write_stream(alerts(windows), "append", "parquet", alerts_path, checkpoint_path, available_now)
 
 
 def start_quarantine(raw_stream: DataFrame, path: str, checkpoint_path: str, available_now: bool = False):
-    """Stream the records whose payload does not decode into ``path`` (Parquet), so bad input is
-    kept for inspection instead of failing or silently vanishing."""
-    writer = (
-        undecodable_records(raw_stream).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(path)
+    """Keep the records whose payload does not decode for inspection, instead of failing or losing them."""
+    return io.write_stream(undecodable_records(raw_stream), "append", "parquet", path, checkpoint_path, available_now)
