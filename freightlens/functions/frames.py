@@ -1,4 +1,4 @@
-"""DataFrame-level helpers: scalar attachment, size-checked joins and skew-safe ranking."""
+"""DataFrame-level helpers: scalar attachment, joins with small sides and skew-safe ranking."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+from freightlens.session import sized
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -29,20 +28,14 @@ def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
     """Join ``big`` to an aggregated ``small`` side whose keys may be hot on the big side.
 
-    ``small`` is computed once (checkpointed in the shared folder) and counted. It is broadcast
-    only when it holds at most ``max_rows`` rows, so the big side is never shuffled by a hot
-    key. Beyond that bound the join is an ordinary shuffle join, in which adaptive execution
-    splits skewed key partitions.
+    ``small`` is computed once and written, so Spark knows its size in bytes. Under
+    ``spark.sql.autoBroadcastJoinThreshold`` it goes to every task, and the big side is never shuffled by a hot key.
+    Above it the join shuffles, and adaptive execution splits skewed partitions.
     """
-    from freightlens.session import reuse
-
-    small = reuse(small)
-    right = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(right, on, how)
+    return big.join(sized(small), on, how)
 
 
 def rank_within(df: DataFrame, group: Sequence[str], key: Column, out: str, tie: str | None = None,

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import hours_between, instant, safe_div
-from freightlens.functions.frames import BROADCAST_MAX_ROWS
-from freightlens.session import reuse
+from freightlens.session import sized
 from freightlens.sources.schemas import SHIPMENTS
 
 SHIPMENT_COLUMNS = [f.name for f in SHIPMENTS.fields]
@@ -120,15 +119,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
                    small_right: bool = False) -> DataFrame:
     """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped.
 
-    With ``small_right`` the right side (an aggregate whose keys may be hot on the left) is
-    computed once and broadcast when its row count is within the broadcast bound; otherwise it
-    is a shuffle join, where adaptive execution splits skewed keys.
+    With ``small_right`` the right side is an aggregate whose keys may be hot on the left; it is joined as in
+    ``frames.join_small``.
     """
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     if small_right:
-        renamed = reuse(renamed)
-        if renamed.count() <= BROADCAST_MAX_ROWS:
-            renamed = F.broadcast(renamed)
+        renamed = sized(renamed)
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])

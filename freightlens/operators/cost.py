@@ -193,7 +193,7 @@ def cost_distribution(costs: DataFrame) -> DataFrame:
     There are few levels, so no task may hold a whole one: the costs of a level are ordered in
     ranges that many tasks share, and the quartiles are read at their positions.
     """
-    valued = costs.filter(F.col("total_cost").isNotNull()).select(F.struct("service_level").alias("level"), "total_cost")
+    valued = reuse(costs.filter(F.col("total_cost").isNotNull()).select(F.struct("service_level").alias("level"), "total_cost"))
     ranked = rank_within(valued, ["level"], F.col("total_cost"), "position")
     sizes = valued.groupBy("level").agg(
         F.count(F.lit(1)).alias("n"), F.min("total_cost").alias("min_cost"), F.max("total_cost").alias("max_cost")

@@ -32,7 +32,7 @@ def pricing_rows(clean: DataFrame, capacity: DataFrame) -> DataFrame:
     rows = clean.filter(
         F.col("price").isNotNull() & F.col("distance_miles").between(0, 10000) & F.col("weight").between(0, 1000)
     ).withColumns(iso_week_columns())
-    return null_safe_join(rows, util, WEEK_KEYS).withColumn(
+    return null_safe_join(rows, util, WEEK_KEYS, small_right=True).withColumn(
         "utilization", F.coalesce(F.col("utilization"), F.lit(0.0))
     ).withColumn("week_of_year", F.col("week_of_year").cast("double"))
 
@@ -62,7 +62,8 @@ def price_recommendations(model: PipelineModel, current: DataFrame, lane_forecas
     weeks = current.withColumns(iso_week_columns())
     fc = lane_forecast.select(*WEEK_KEYS, "forecasted_shipments")
     cap = capacity.select(*WEEK_KEYS, F.col("capacity").cast("double"))
-    planned = null_safe_join(null_safe_join(weeks, fc, WEEK_KEYS), cap, WEEK_KEYS).withColumn(
+    lanes = null_safe_join(cap, fc, WEEK_KEYS, "inner")
+    planned = null_safe_join(weeks, lanes, WEEK_KEYS, small_right=True).withColumn(
         "utilization", safe_div(F.col("forecasted_shipments").cast("double"), "capacity")
     )
     scored = ml.score(model, planned.withColumn("week_of_year", F.col("week_of_year").cast("double"))

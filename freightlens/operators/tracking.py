@@ -17,11 +17,8 @@ from freightlens import params
 from freightlens.functions.columns import fixed1, hours_between
 from freightlens.functions.frames import join_small
 
-TIMELINE_COLUMNS = [
-    "event_id", "shipment_id", "event_timestamp", "status", "location_id", "prev_status", "prev_location",
-    "time_since_last_event",
-]
-
+SCAN_COLUMNS = ["event_id", "shipment_id", "event_timestamp", "status", "location_id"]
+TIMELINE_COLUMNS = [*SCAN_COLUMNS, "prev_status", "prev_location", "time_since_last_event"]
 
 
 def _scan_order():
@@ -29,13 +26,14 @@ def _scan_order():
 
 
 def unique_scans(events: DataFrame) -> DataFrame:
-    """Scans with replays removed (rows equal in event_id are copies; one is kept)."""
-    return events.dropDuplicates(["event_id"])
+    """Scans with replays removed. Rows equal in event_id are copies, so whole rows can be compared, which a hash
+    aggregate does without sorting."""
+    return events.distinct()
 
 
 def tracking_timeline(events: DataFrame) -> DataFrame:
     """Each scan with the previous scan's status and location and the hours since it."""
-    scans = unique_scans(events)
+    scans = unique_scans(events.select(*SCAN_COLUMNS))
     return scans.withColumns(
         {
             "prev_status": F.lag("status").over(_scan_order()),
@@ -198,7 +196,8 @@ def facility_backlog(events: DataFrame) -> DataFrame:
     however many packages a hub handles.
     """
     left_at = F.lead("event_timestamp").over(_scan_order())
-    stays = unique_scans(events).withColumn("_left", left_at).filter(
+    scans = unique_scans(events.select(*SCAN_COLUMNS))
+    stays = scans.withColumn("_left", left_at).filter(
         (F.col("status") == "At facility") & F.col("location_id").isNotNull()
     )
     none = F.lit(None).cast("double")
@@ -228,7 +227,8 @@ def delay_breakdown(features: DataFrame, events: DataFrame) -> DataFrame:
         "shipment_id", F.col("delivery_delay_hours").alias("delay_hours")
     )
     wait = hours_between(F.lead("event_timestamp").over(_scan_order()), "event_timestamp")
-    waits = unique_scans(events).withColumn("wait", wait).filter(F.col("wait").isNotNull())
+    scans = unique_scans(events.select(*SCAN_COLUMNS))
+    waits = scans.withColumn("wait", wait).filter(F.col("wait").isNotNull())
     known = F.coalesce(F.col("status").isin(*WAITS.values()), F.lit(False))
     # The largest wait; of equal ones that of the earliest scan.
     longest = F.max(F.struct("wait", -F.unix_micros("event_timestamp"), -F.col("event_id"), "location_id"))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens import params
-from freightlens.operators import compliance, cost, demand, fleet, revenue, risk
-from freightlens.plans import business, models
+from freightlens.operators import compliance, cost, customers, demand, fleet, revenue, risk
+from freightlens.plans import models
 from freightlens.plans.common import table
 from freightlens.plans.delivery import performance_tables, run_enrichment
 from freightlens.session import new_work_path
@@ -92,9 +92,9 @@ def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "high_value_lanes": revenue.high_value_lanes(profit).limit(10),
     }
     sections["demand"] = {"daily": daily, "horizon": demand.demand_horizon(daily),
-                          "forecast": models.demand_forecast(spark, data_dir)}
-    sections["contracts"] = {"performance": business.contract_performance(spark, data_dir),
-                             "weak": business.weak_contracts(spark, data_dir)}
+                          "forecast": models.forecast_demand(daily)}
+    held = customers.contract_performance(enriched, table(spark, data_dir, "contracts"))
+    sections["contracts"] = {"performance": held, "weak": customers.weak_contracts(held)}
     sections["compliance"] = {
         "report": compliance.compliance_report(
             fleet.hours_of_service(trips),
@@ -111,6 +111,6 @@ def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .join(enriched.select("shipment_id", "origin_region", "destination_region"), "shipment_id")
         .groupBy("origin_region", "destination_region")
         .agg(F.avg("had_incident").alias("incident_rate"), F.count(F.lit(1)).alias("shipment_count")),
-        **models.risk_report_tables(spark, data_dir),
+        **models.risk_report_tables(enriched),
     }
     return _write_sections(spark, out, sections)

@@ -272,7 +272,11 @@ DEMAND = ml.ModelSpec(
 
 def demand_forecast(spark: SparkSession, data_dir: str, forecast_days: int = 30) -> DataFrame:
     """Daily shipments per origin region for the next ``forecast_days`` days (boosted trees)."""
-    daily = demand.daily_demand(clean(spark, data_dir))
+    return forecast_demand(demand.daily_demand(clean(spark, data_dir)), forecast_days)
+
+
+def forecast_demand(daily: DataFrame, forecast_days: int = 30) -> DataFrame:
+    """The forecast from daily counts per region."""
     lags = demand.demand_lags(daily).drop("daily_shipments")
     train = daily.join(lags, ["origin_region", "day"]).withColumn("daily_shipments", F.col("daily_shipments").cast("double"))
     model = ml.fit(train, DEMAND, _gbt("daily_shipments", 100, 5))
@@ -397,9 +401,11 @@ def _classifier(label: str, trees: int = 100) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, seed=SEED, **TREE_TUNING)
 
 
-def _scored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_risk(shipments: DataFrame) -> DataFrame:
     """Current shipments with their lane and the incident probability from a forest trained on earlier ones."""
-    rows = risk.add_risk_factors(clean(spark, data_dir)).withColumn("had_incident", F.col("had_incident").cast("double"))
+    used = ("shipment_id", "shipment_date", "had_incident", "distance_miles", "declared_value", "weight", "fragile",
+            "weather_condition", "origin_region", "destination_region", "service_level")
+    rows = risk.add_risk_factors(reuse(shipments.select(*used))).withColumn("had_incident", F.col("had_incident").cast("double"))
     history = rows.filter((F.col("shipment_date") < instant(RISK_CUTOFF)) & F.col("had_incident").isNotNull())
     current = rows.filter(F.col("shipment_date") >= instant(RISK_CUTOFF))
     model = ml.fit(history, RISK, _classifier("had_incident"))
@@ -411,17 +417,17 @@ def _scored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident probability of current shipments, graded, with an advice."""
-    return _scored_risk(spark, data_dir).drop("origin_region", "destination_region")
+    return _scored_risk(clean(spark, data_dir)).drop("origin_region", "destination_region")
 
 
 def lane_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean incident probability and volume per regional lane of current shipments, riskiest lanes first."""
-    return risk.lane_risk(_scored_risk(spark, data_dir)).drop("high_risk_shipments")
+    return risk.lane_risk(_scored_risk(clean(spark, data_dir))).drop("high_risk_shipments")
 
 
-def risk_report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def risk_report_tables(shipments: DataFrame) -> dict[str, DataFrame]:
     """The ten likeliest incidents, the risk of every regional lane, and how many shipments need which action."""
-    scored = reuse(_scored_risk(spark, data_dir))
+    scored = reuse(_scored_risk(shipments))
     top = scored.drop("origin_region", "destination_region").orderBy(F.col("risk_score").desc_nulls_last(), "shipment_id")
     return {
         "top_shipments": top.limit(10),
@@ -432,7 +438,7 @@ def risk_report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident risk of current shipments: the top shipments, all lanes and the actions due, by section."""
-    return stack_sections(risk_report_tables(spark, data_dir))
+    return stack_sections(risk_report_tables(clean(spark, data_dir)))
 
 
 INCIDENT = ml.ModelSpec(

@@ -98,10 +98,16 @@ def status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.status_regressions(_timeline(spark, data_dir))
 
 
-def illegal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scans that break the facility network's default move rule (see
-    ``tracking.illegal_moves_in_network``); pass explicit rules to ``tracking.illegal_moves``."""
-    return tracking.illegal_moves_in_network(_timeline(spark, data_dir), table(spark, data_dir, "facilities"))
+def illegal_moves(spark: SparkSession, data_dir: str, rules: DataFrame | None = None, include_first: bool = False) -> DataFrame:
+    """Scans whose move isn't among the ``rules`` (from_location, to_location, status).
+
+    Without rules the facility network's default applies (see ``tracking.illegal_moves_in_network``). A package's first
+    scan has no previous place; ``include_first`` reports it too.
+    """
+    scans = _timeline(spark, data_dir)
+    if rules is not None:
+        return tracking.illegal_moves(scans, rules, include_first)
+    return tracking.illegal_moves_in_network(scans, table(spark, data_dir, "facilities"), include_first)
 
 
 def delivery_eta(spark: SparkSession, data_dir: str) -> DataFrame:

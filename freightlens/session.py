@@ -56,3 +56,10 @@ def reuse(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once as a table in the shared folder, so that Spark knows its bytes when it plans a join with it."""
+    path = new_work_path(df.sparkSession, "sized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -141,17 +141,12 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, max
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
 
-def export_json(df: DataFrame, key: str, path: str | None = None) -> DataFrame:
-    """One JSON object per row, NULL fields omitted, keyed by ``key``.
+def export_json(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Write one JSON object per row as newline-delimited files, and return them as read back, keyed by ``key``.
 
-    Timestamps are written as ISO-8601 with a zone offset. When ``path`` is given the objects
-    are also written as newline-delimited JSON files, one file per task.
+    NULL fields are omitted. Timestamps are ISO-8601 with a zone offset.
     """
-    out = df.select(
-        F.col(key),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": ISO_MICROS,
-                                                                "ignoreNullFields": "true"}).alias("json"),
-    )
-    if path is not None:
-        out.select("json").write.mode("overwrite").text(path)
-    return out
+    fields = F.struct(*[F.col(c) for c in df.columns])
+    df.select(F.to_json(fields, {"timestampFormat": ISO_MICROS, "ignoreNullFields": "true"})).write.mode("overwrite").text(path)
+    lines = df.sparkSession.read.text(path)
+    return lines.select(F.get_json_object("value", f"$.{key}").cast(df.schema[key].dataType).alias(key), F.col("value").alias("json"))

@@ -51,7 +51,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
 def test_timeline_collapses_replays_before_shuffling(spark, sf_dir):
     plan = _plan(operations.tracking_timeline(spark, sf_dir)).split("== Initial Plan ==")[0]
     lines = plan.splitlines()
-    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(event_id" in line)
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "event_id" in line)
     below = "\n".join(lines[first_exchange:])
     assert "Aggregate" in below   # partial de-duplication runs before the shuffle by event id
 
