@@ -1,9 +1,11 @@
 """Near copies among documents: ProbMinHash signatures, banding, exact verification, classes.
 
 Texts are the nodes of a graph, known by their MD5 digest; equal texts are one node from the
-start. Nodes that share bands of their signatures, and whose signatures estimate a similarity not
-clearly below the threshold, are candidates. A candidate pair is a link if the Jaccard similarity of the two sets of five-word shingles, taken from the whole texts, reaches
-the threshold. A class is a connected component of links.
+start. Each node is first compared with one other that shares bands of its signature. Nodes whose bands
+still hold several classes get a second, much longer signature. Of those, all pairs of different classes
+are candidates that share a band, unless the long signatures put their similarity clearly below the
+threshold. A candidate pair is a link if the Jaccard similarity of the two sets of five-word shingles,
+taken from the whole texts, reaches the threshold. A class is a connected component of links.
 """
 
 from __future__ import annotations
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.tables import documents
 from freightlens.llm.words import BASE, mix, shingles, slices, word_hashes
-from freightlens.session import reuse
+from freightlens.session import reuse, sized
 
 WIDTH = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-# How far, in standard errors, the estimate of a signature may fall short of the threshold.
+# The long signature keeps two bits of each register. Registers that differ agree in them by chance in a quarter of cases.
+LONG_REGISTERS = 960
+LOW_BITS = 0x5555555555555555
+# How far, in standard errors, the estimate of a long signature may fall short of the threshold.
 ERRORS = 4
 
 
@@ -73,28 +78,45 @@ def _lists(rows: np.ndarray, filled: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(rows.ravel()))
 
 
-def sketches_of(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-    """The band hashes of whole texts and a byte of each register; both empty for a text without words.
+def _signatures(texts: pa.Array, registers: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the texts that have words, and their signatures.
 
     Every distinct shingle weighs 1, so that signatures estimate the similarity of sets that links are judged by.
     """
     grams, owner = shingles(*word_hashes(texts), WIDTH)
     key = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (grams >> np.uint64(20)))
-    owner = (key >> np.uint64(44)).astype(np.int64)
-    filled, starts = np.unique(owner, return_index=True)
+    filled, starts = np.unique((key >> np.uint64(44)).astype(np.int64), return_index=True)
     if not len(filled):
-        return _lists(np.zeros((0, BANDS), np.int64), filled, len(texts)), _lists(np.zeros((0, REGISTERS), np.int8), filled, len(texts))
-    signature = prob_minhash(mix(key & np.uint64(2**44 - 1)), np.ones(len(key)), np.append(starts, len(key)))
+        return filled, np.zeros((0, registers), np.uint64)
+    return filled, prob_minhash(mix(key & np.uint64(2**44 - 1)), np.ones(len(key)), np.append(starts, len(key)), registers)
+
+
+def band_hashes(texts: pa.Array) -> pa.ListArray:
+    """The band hashes of whole texts; none for a text without words."""
+    filled, signature = _signatures(texts, REGISTERS)
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS)).copy()
     for r in range(ROWS):
         bands = mix(bands * np.uint64(BASE) + signature[:, r::ROWS])
-    return _lists(bands.view(np.int64), filled, len(texts)), _lists(signature.astype(np.uint8).view(np.int8), filled, len(texts))
+    return _lists(bands.view(np.int64), filled, len(texts))
+
+
+def long_signatures(texts: pa.Array) -> pa.ListArray:
+    """Two bits of each of ``LONG_REGISTERS`` registers, 32 registers to a number."""
+    filled, signature = _signatures(texts, LONG_REGISTERS)
+    pairs = (signature & np.uint64(3)).reshape(len(filled), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    return _lists(np.bitwise_or.reduce(pairs, axis=2).view(np.int64), filled, len(texts))
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("node"), band_hashes(part.column("text"))], ["doc_id", "node", "bands"])
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("node"), *sketches_of(part.column("text"))], ["doc_id", "node", "bands", "registers"])
+            yield pa.RecordBatch.from_arrays([part.column("node"), long_signatures(part.column("text"))], ["node", "signature"])
 
 
 def _similar(threshold: float):
@@ -119,10 +141,14 @@ def node_of(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))).alias("node")
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, text`` for the given nodes. While their list is small, only their texts are shuffled."""
+    return docs.select(node_of(), "text").join(sized(nodes.distinct()), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` of nodes whose whole texts are similar enough."""
-    needed = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-    texts = docs.select(node_of(), "text").join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    texts = texts_of(pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")), docs)
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a binary, b binary")
 
@@ -178,25 +204,33 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(F.max(F.struct("count", "pivot")).getField("pivot").alias("b")).select(F.col("node").alias("a"), "b")
 
 
-def _open_pairs(nodes: DataFrame, shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def _open_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Candidates that no path of links joins yet: all pairs of different classes that share a band.
 
-    Of each band's members, all but those of its largest class meet the members of other classes, so
-    a large group of copies costs no more than its size. Two nodes meet only if the share of equal
-    registers, which estimates their similarity, is at most ``ERRORS`` standard errors too small.
+    Of each band's members, all but those of its largest class meet the members of other classes, so a large group of
+    copies costs no more than its size. Two nodes meet only if the part of equal registers in their long signatures,
+    which estimates their similarity, is at most ``ERRORS`` standard errors too small.
     """
     members = shared.select("node", "place", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = members.groupBy("band", "root").count()
     largest = classes.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("count", "root")).getField("root").alias("largest")).where("n > 1")
-    prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"), "registers")
-    members = reuse(members.join(largest.drop("n"), "band").join(prints, "node"))
+    members = reuse(members.join(largest.drop("n"), "band"))
+    long = texts_of(members.select("node"), docs).mapInArrow(_signed, "node binary, signature array<long>")
+    prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"))
+    members = reuse(members.join(long, "node").join(prints, "node"))
     small = members.where("root != largest").select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"),
-                                                     F.col("registers").alias("registers_b"))
+                                                     F.col("signature").alias("signature_b"))
     # A pair that shares several bands meets at the first of them only.
     first = F.array_position(F.zip_with("prints", "prints_b", lambda x, y: x == y), True) - 1 == F.col("place")
     unlike = (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("b")))
-    least = REGISTERS * threshold - ERRORS * (REGISTERS * threshold * (1 - threshold)) ** 0.5
-    alike = F.size(F.filter(F.zip_with("registers", "registers_b", lambda x, y: x == y), lambda equal: equal)) >= least
+
+    def differing(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(LOW_BITS)))
+
+    chance = 0.75 * (1 - threshold)  # of two bits that differ, at the threshold
+    most = LONG_REGISTERS * chance + ERRORS * (LONG_REGISTERS * chance * (1 - chance)) ** 0.5
+    alike = F.aggregate(F.zip_with("signature", "signature_b", differing), F.lit(0), lambda total, n: total + n) <= most
     met = members.join(small, (members["band"] == small["band"]) & unlike & first & alike)
     return met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
@@ -208,12 +242,12 @@ def copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts of fewer than five words are one shingle.
     """
     with plain_plans(docs.sparkSession):
-        sketches = reuse(docs.select("doc_id", node_of(), "text").mapInArrow(_sketched, "doc_id long, node binary, bands array<long>, registers array<tinyint>"))
-        nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("registers").alias("registers"))
+        sketches = reuse(docs.select("doc_id", node_of(), "text").mapInArrow(_hashed, "doc_id long, node binary, bands array<long>"))
+        nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
         bands = nodes.select("node", F.posexplode("bands").alias("place", "band"))
         shared = reuse(bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "band"))
         links = reuse(verified(reuse(_first_pairs(shared)), docs, threshold))
-        more = verified(reuse(_open_pairs(nodes, shared, components(links), threshold)), docs, threshold)
+        more = verified(reuse(_open_pairs(docs, nodes, shared, components(links), threshold)), docs, threshold)
         roots = components(links.unionAll(more))
     return sketches.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -1,10 +1,11 @@
+import hashlib
 import random
 import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from freightlens.llm.copies import BANDS, REGISTERS, _open_pairs, components, drop_near_copies, near_copies, copy_classes, prob_minhash, sketches_of
+from freightlens.llm.copies import BANDS, _open_pairs, components, copy_classes, drop_near_copies, long_signatures, near_copies, prob_minhash
 
 from tests.llm.rows import frame, prose
 
@@ -71,21 +72,23 @@ def test_a_part_that_repeats_does_not_hide_a_near_copy():
     for _ in range(30):
         text = prose(rng, 100)
         part = " ".join(text.split()[-20:])
-        registers = np.array(sketches_of(pa.array([text, " ".join([text] + [part] * 30)]))[1].to_pylist())
-        agree.append((registers[0] == registers[1]).mean())
-    assert abs(np.mean(agree) - 96 / 100) < 0.02  # four shingles of 100 are new, where the part meets itself
+        one, two = (np.array(x, np.int64).view(np.uint64) for x in long_signatures(pa.array([text, " ".join([text] + [part] * 30)])).to_pylist())
+        agree.append(np.mean([(one >> np.uint64(i) & np.uint64(3)) == (two >> np.uint64(i) & np.uint64(3)) for i in range(0, 64, 2)]))
+    assert abs(np.mean(agree) - (0.96 + 0.04 / 4)) < 0.01  # four shingles of 100 are new, where the part meets itself
 
 
 def test_texts_that_share_any_band_are_compared(spark):
-    own = lambda n: [(n * BANDS + i) << 32 for i in range(BANDS)]
-    bands = {b"hub": own(0), b"one": own(1), b"far": own(2), b"none": own(3)}
-    bands[b"one"][7] = bands[b"hub"][7]
-    bands[b"far"][2], bands[b"far"][14] = bands[b"hub"][2], bands[b"hub"][14]
-    rows = [(bytearray(n), b, [1] * REGISTERS) for n, b in bands.items()]
-    nodes = spark.createDataFrame(rows, "node binary, bands array<long>, registers array<tinyint>")
+    # The four texts are much alike; only their made-up bands decide who meets.
+    texts = {name: prose(random.Random(4), 400) + " " + name for name in ("hub", "one", "far", "none")}
+    node = {name: hashlib.md5(text.encode()).digest() for name, text in texts.items()}
+    bands = {name: [(n * BANDS + i) << 32 for i in range(BANDS)] for n, name in enumerate(texts)}
+    bands["one"][7] = bands["hub"][7]
+    bands["far"][2], bands["far"][14] = bands["hub"][2], bands["hub"][14]
+    nodes = spark.createDataFrame([(bytearray(node[name]), b) for name, b in bands.items()], "node binary, bands array<long>")
     shared = nodes.selectExpr("node", "posexplode(bands) AS (place, band)")
     roots = spark.createDataFrame([], "node binary, root binary")
-    assert sorted((bytes(r.a), bytes(r.b)) for r in _open_pairs(nodes, shared, roots, 0.8).collect()) == [(b"far", b"hub"), (b"hub", b"one")]
+    met = _open_pairs(frame(spark, list(texts.values())), nodes, shared, roots, 0.8).collect()
+    assert {frozenset((bytes(r.a), bytes(r.b))) for r in met} == {frozenset((node["far"], node["hub"])), frozenset((node["hub"], node["one"]))}
 
 
 def test_components_of_chains_and_stars(spark):
