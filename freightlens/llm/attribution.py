@@ -9,9 +9,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm.tables import documents, pack, unpack
@@ -62,7 +61,18 @@ def owners(token_ends: np.ndarray, section_starts: np.ndarray, rule: str) -> np.
     return owner
 
 
-def counted(ranks: bytes, rule: str):
+def section_bytes(text: str, starts: list[int] | None) -> np.ndarray:
+    """Where the sections of a text start in its UTF-8 bytes; without ``starts`` (characters) each line is a section."""
+    if starts is None:
+        return np.append(0, np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord("\n")) + 1)
+    places = np.array(starts or [0], np.int64)
+    if text.isascii():
+        return places
+    data = np.frombuffer(text.encode(), np.uint8)
+    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[places]
+
+
+def counted(ranks: bytes, rule: str, lines: bool):
     """Add ``sections`` (token counts in order) and ``crossing`` (tokens over a border) to rows with text and char ``starts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,12 +80,9 @@ def counted(ranks: bytes, rule: str):
         for batch in batches:
             for part in slices(batch):
                 counts, crossing = [], []
-                for text, starts in zip(part.column("text").to_pylist(), part.column("starts").to_pylist()):
-                    text, starts = text or "", np.array(starts or [0], np.int64)
-                    ends = np.cumsum(sizes[encoder.encode_to_numpy(text, disallowed_special=())])
-                    if not text.isascii():  # from characters to bytes
-                        data = np.frombuffer(text.encode(), np.uint8)
-                        starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[starts]
+                for text, places in zip(part.column("text").to_pylist(), part.column("starts").to_pylist()):
+                    starts = section_bytes(text or "", None if lines else places or [0])
+                    ends = np.cumsum(sizes[encoder.encode_to_numpy(text or "", disallowed_special=())])
                     counts.append(np.bincount(owners(ends, starts, rule), minlength=len(starts)))
                     crossing.append(int((~np.isin(starts[1:], ends) & (starts[1:] < (ends[-1] if len(ends) else 0))).sum()))
                 rest = [n for n in part.schema.names if n not in ("text", "starts")]
@@ -86,25 +93,20 @@ def counted(ranks: bytes, rule: str):
     return run
 
 
-def line_starts(text: str = "text") -> F.Column:
-    """Character positions at which the lines of a text start; a line owns the line end after it."""
-    lengths = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda line: F.length(line) + 1)
-    return F.slice(F.aggregate(lengths, F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n))), 1, F.size(lengths))
-
-
-def section_tokens(docs: DataFrame, starts: F.Column, rule: str = "start", path: str | None = None) -> DataFrame:
+def section_tokens(docs: DataFrame, starts: Column | None = None, rule: str = "start", path: str | None = None) -> DataFrame:
     """``docs`` with ``sections``, the token count of each section, and ``crossing``, tokens over a border.
 
     ``starts`` gives the character positions, rising from 0, at which a text's sections start
-    (missing: one section). Each text is encoded once and whole, so the counts add up to the
+    (missing: one section). Without it the sections are the lines, each with the line end after it. Each text is encoded once and whole, so the counts add up to the
     document's tokens whatever the sections. ``rule`` says who gets a token that crosses a border:
-    the section of its ``start``, of its ``end``, or with ``most`` of it. Missing texts count as empty.
+    the section of its ``start``, of its ``end``, or with ``most`` of it. Missing texts count as empty. Rows that share
+    an id are counted on their own. Time grows with a text's length, however many lines or sections it has.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    rows = pack(docs, "doc_id", "text").select("doc_id", "rest", F.col("text").alias("copy"), "text", starts.alias("starts"))
+    rows = pack(docs, "doc_id", "text").select("doc_id", "rest", F.col("text").alias("copy"), "text", (F.lit(None).cast("array<int>") if starts is None else starts).alias("starts"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name not in ("text", "starts"))
-    out = rows.mapInArrow(counted(ranks_file(path), rule), f"{schema}, sections array<int>, crossing int")
+    out = rows.mapInArrow(counted(ranks_file(path), rule, starts is None), f"{schema}, sections array<int>, crossing int")
     return unpack(out.withColumnRenamed("copy", "text"), docs, "sections", "crossing")
 
 
@@ -113,6 +115,6 @@ def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A token belongs to the line that holds its first byte.
     """
-    counts = section_tokens(documents(spark, sf_dir).select("doc_id", "text"), line_starts())
+    counts = section_tokens(documents(spark, sf_dir).select("doc_id", "text"))
     total = F.aggregate("sections", F.lit(0).cast("long"), lambda a, n: a + n)
     return counts.select("doc_id", total.alias("n_tokens"), F.col("sections").alias("line_tokens"), "crossing")
