@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.tables import documents
 from freightlens.llm.words import BASE, mix, shingles, slices, word_hashes
-from freightlens.session import reuse, sized
+from freightlens.session import reuse
 
 WIDTH = 5
 BANDS, ROWS = 24, 5
@@ -141,14 +141,8 @@ def node_of(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))).alias("node")
 
 
-def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, text`` for the given nodes. While their list is small, only their texts are shuffled."""
-    return docs.select(node_of(), "text").join(sized(nodes.distinct()), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-
-
-def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose whole texts are similar enough."""
-    texts = texts_of(pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")), docs)
+def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of nodes whose whole texts (``node, text``) are similar enough."""
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a binary, b binary")
 
@@ -204,7 +198,7 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(F.max(F.struct("count", "pivot")).getField("pivot").alias("b")).select(F.col("node").alias("a"), "b")
 
 
-def _open_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def _open_pairs(texts: DataFrame, nodes: DataFrame, shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Candidates that no path of links joins yet: all pairs of different classes that share a band.
 
     Of each band's members, all but those of its largest class meet the members of other classes, so a large group of
@@ -215,7 +209,7 @@ def _open_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, roots: Dat
     classes = members.groupBy("band", "root").count()
     largest = classes.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("count", "root")).getField("root").alias("largest")).where("n > 1")
     members = reuse(members.join(largest.drop("n"), "band"))
-    long = texts_of(members.select("node"), docs).mapInArrow(_signed, "node binary, signature array<long>")
+    long = texts.join(members.select("node").distinct(), "node", "left_semi").mapInArrow(_signed, "node binary, signature array<long>")
     prints = nodes.select("node", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("prints"))
     members = reuse(members.join(long, "node").join(prints, "node"))
     small = members.where("root != largest").select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("prints").alias("prints_b"),
@@ -246,8 +240,11 @@ def copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
         bands = nodes.select("node", F.posexplode("bands").alias("place", "band"))
         shared = reuse(bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "band"))
-        links = reuse(verified(reuse(_first_pairs(shared)), docs, threshold))
-        more = verified(reuse(_open_pairs(docs, nodes, shared, components(links), threshold)), docs, threshold)
+        # Only texts that share a band are read again, so only they are kept at hand.
+        texts = docs.select(node_of(), "text").join(shared.select("node").distinct(), "node", "left_semi")
+        texts = reuse(texts.groupBy("node").agg(F.first("text").alias("text")))
+        links = reuse(verified(reuse(_first_pairs(shared)), texts, threshold))
+        more = verified(reuse(_open_pairs(texts, nodes, shared, components(links), threshold)), texts, threshold)
         roots = components(links.unionAll(more))
     return sketches.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -87,7 +87,8 @@ def test_texts_that_share_any_band_are_compared(spark):
     nodes = spark.createDataFrame([(bytearray(node[name]), b) for name, b in bands.items()], "node binary, bands array<long>")
     shared = nodes.selectExpr("node", "posexplode(bands) AS (place, band)")
     roots = spark.createDataFrame([], "node binary, root binary")
-    met = _open_pairs(frame(spark, list(texts.values())), nodes, shared, roots, 0.8).collect()
+    named = spark.createDataFrame([(bytearray(node[name]), text) for name, text in texts.items()], "node binary, text string")
+    met = _open_pairs(named, nodes, shared, roots, 0.8).collect()
     assert {frozenset((bytes(r.a), bytes(r.b))) for r in met} == {frozenset((node["far"], node["hub"])), frozenset((node["hub"], node["one"]))}
 
 
