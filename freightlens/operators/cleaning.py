@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from freightlens import params
 from freightlens.functions.columns import hours_between, instant, safe_div
-from freightlens.session import sized
+from freightlens.session import reuse, sized
 from freightlens.sources.schemas import SHIPMENTS
 
 SHIPMENT_COLUMNS = [f.name for f in SHIPMENTS.fields]
@@ -199,3 +199,23 @@ def weather_join(shipments: DataFrame, weather: DataFrame, as_of: datetime = par
         "shipment_id", "origin_city", F.col("weather_day").alias("shipment_day"), "weather_condition",
         "weather_source",
     )
+
+
+def address_book(clean: DataFrame) -> DataFrame:
+    """One place for every spelling of an address, with how often each spelling is used.
+
+    Parts of an address compare without regard to case and spaces. The last three parts name the place, which is written
+    the way that most of its full addresses are. An address that lacks its country, or state and country, belongs to
+    the only place that it can mean, if there is just one. Spellings are counted first, so all joins are among them.
+    """
+    named = clean.select(F.explode(F.array("origin_address", "destination_address")).alias("address"))
+    used = named.filter(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("use_count"))
+    tidy = F.filter(F.transform(F.split("address", ","), lambda p: F.trim(F.regexp_replace(p, " +", " "))), lambda p: p != "")
+    parts = used.withColumn("parts", tidy).withColumn("parts", F.slice("parts", F.greatest(F.size("parts") - 2, F.lit(1)), 3))
+    # Upper case first: some letters have two lower-case forms.
+    keyed = reuse(parts.withColumn("key", F.transform("parts", lambda p: F.lower(F.upper(p)))))
+    spelled = keyed.filter(F.size("key") == 3).groupBy("key", F.array_join("parts", ", ").alias("place")).agg(F.sum("use_count").alias("n"))
+    places = spelled.groupBy("key").agg(F.min(F.struct(-F.col("n"), "place")).getField("place").alias("place"))
+    meant = places.select(F.explode(F.transform(F.array(*map(F.lit, (1, 2, 3))), lambda n: F.slice("key", F.lit(1), n))).alias("key"), "place")
+    only = meant.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.first("place").alias("place")).filter(F.col("n") == 1).drop("n")
+    return keyed.join(only, "key", "left").select("address", "place", "use_count")

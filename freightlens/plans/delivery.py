@@ -157,3 +157,8 @@ def performance_tables(features_df: DataFrame, weather: DataFrame | None = None)
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance: overall rate, services, routes, months, vehicles and weather, by section."""
     return stack_sections(performance_tables(reuse(features(spark, data_dir)), table(spark, data_dir, "weather")))
+
+
+def address_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address spelling found in shipments, with the place that it means."""
+    return cleaning.address_book(clean_shipments(spark, data_dir))

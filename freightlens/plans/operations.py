@@ -239,3 +239,8 @@ def hub_savings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with its vehicle's last service reading before it set out."""
     return fleet.trip_readiness(table(spark, data_dir, "trips"), table(spark, data_dir, "vehicle_readings"))
+
+
+def network_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest way between any two facilities by past scans, and the time of the direct leg."""
+    return network.network_paths(_timeline(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.operators import cleaning, cost, customers, fleet, revenue, risk, tracking
+from freightlens.operators import cleaning, cost, customers, fleet, network, revenue, risk, tracking
 from freightlens.operators.cost_sql import LANE_CUSTOMERS_EXACT_SQL
 from freightlens.plans import business, delivery, jobs, operations
 from freightlens.sources import io
@@ -154,6 +154,46 @@ def test_illegal_moves_take_rules(spark, sf_dir):
     assert firsts == moved.sparkSession.read.parquet(io.table_path(sf_dir, "tracking_events")).select("shipment_id").distinct().count()
 
 
+def test_paths_are_those_of_a_plain_search(spark, sf_dir):
+    legs = {}
+    for r in operations.tracking_timeline(spark, sf_dir).where("prev_location != location_id").collect():
+        legs.setdefault((r.prev_location, r.location_id), []).append(r.time_since_last_event)
+    legs = {k: sum(v) / len(v) for k, v in legs.items()}
+    places = {p for pair in legs for p in pair}
+    best = dict(legs)
+    for via in places:
+        for a in places:
+            for b in places:
+                if a != b and (a, via) in best and (via, b) in best:
+                    best[a, b] = min(best.get((a, b), float("inf")), best[a, via] + best[via, b])
+    got = operations.network_paths(spark, sf_dir).collect()
+    assert {(r.from_location, r.to_location): pytest.approx(r.best_hours) for r in got} == best
+    for r in got:
+        assert r.direct_hours == (pytest.approx(legs[r.from_location, r.to_location]) if (r.from_location, r.to_location) in legs else None)
+        assert len(set(r.path)) == len(r.path) and (r.path[0], r.path[-1]) == (r.from_location, r.to_location)
+        assert sum(legs[leg] for leg in zip(r.path, r.path[1:])) == pytest.approx(r.best_hours)
+
+
+def test_paths_over_many_legs(spark):
+    steps = [scan(i, "A", ts(2025, 1, 1, i), "In transit", f"L{i}") for i in range(9)] + [scan(50, "B", ts(2025, 1, 1), None, "L0"), scan(51, "B", ts(2025, 1, 2), None, "L8")]
+    got = {(r.from_location, r.to_location): r for r in network.network_paths(tracking.tracking_timeline(frame(spark, "tracking_events", steps))).collect()}
+    assert len(got) == 36 and got["L0", "L8"].best_hours == 8 and got["L0", "L8"].direct_hours == 24 and len(got["L0", "L8"].path) == 9
+    assert network.network_paths(tracking.tracking_timeline(frame(spark, "tracking_events", steps[:1]))).count() == 0
+
+
+def test_address_spellings_share_a_place(spark, sf_dir):
+    spellings = ["Łódź, LD, Poland", "łódź ,ld,  POLAND", "Łódź, LD, Poland", "12 Dock  Rd, Łódź, LD, Poland", "ŁÓDŹ, LD", "lodz, LD, Poland", "Łódź",
+                 "Paris, TX, USA", "PARIS, IDF, France", "paris", "Paris, tx", " , ", None, "Nowhere, ZZ"]
+    clean = cleaning.clean_shipments(frame(spark, "shipments", [shipment(shipment_id=str(i), origin_address=a, destination_address=None) for i, a in enumerate(spellings)]))
+    got = {r.address: (r.place, r.use_count) for r in cleaning.address_book(clean).collect()}
+    home = "Łódź, LD, Poland"
+    assert got == {home: (home, 2), "łódź ,ld,  POLAND": (home, 1), "12 Dock  Rd, Łódź, LD, Poland": (home, 1), "ŁÓDŹ, LD": (home, 1), "Łódź": (home, 1),
+                   "lodz, LD, Poland": ("lodz, LD, Poland", 1), "Paris, TX, USA": ("Paris, TX, USA", 1), "PARIS, IDF, France": ("PARIS, IDF, France", 1),
+                   "paris": (None, 1), "Paris, tx": ("Paris, TX, USA", 1), " , ": (None, 1), "Nowhere, ZZ": (None, 1)}
+    every = delivery.address_book(spark, sf_dir).agg(F.sum("use_count"), F.count("*"), F.count_distinct("address")).first()
+    assert every[0] == delivery.clean_shipments(spark, sf_dir).selectExpr("count(origin_address) + count(destination_address)").first()[0] and every[1] == every[2]
+
+
 @pytest.mark.parametrize("job, sections", [(jobs.batch_analysis, {"transit_model"}), (jobs.full_analysis, {"drivers", "revenue", "demand", "contracts", "risk", "compliance"})])
 def test_end_to_end_jobs_write_every_section(spark, data_root, tmp_path, job, sections):
     path = f"{data_root}/sf0.001"
