@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import compliance, demand, fleet, network, risk, tracking
+from freightlens.operators import compliance, demand, fleet, loads, network, risk, tracking
 from freightlens.plans.common import clean, features, table
 from freightlens.session import reuse, stored_path
 from freightlens.sources import io
@@ -244,3 +244,8 @@ def trip_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest way between any two facilities by past scans, and the time of the direct leg."""
     return network.network_paths(_timeline(spark, data_dir))
+
+
+def load_plan(spark: SparkSession, data_dir: str, max_weight: float = 2000.0, max_volume: float = 500.0) -> DataFrame:
+    """Which shipments of a day and lane share a vehicle (by default a small van)."""
+    return loads.load_plan(features(spark, data_dir), max_weight, max_volume)
