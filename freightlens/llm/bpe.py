@@ -188,7 +188,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with the token ``ids`` of every whole text, without special tokens around it.
 
     ``path`` names the tokenizer's JSON file. A missing or blank text has no ids; the strings of
-    special tokens inside a text become those tokens.
+    special tokens inside a text become those tokens. Every row is encoded on its own, also those that share an id.
     """
     rows = pack(docs, "doc_id", "text").withColumn("copy", F.col("text"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")

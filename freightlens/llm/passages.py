@@ -255,6 +255,7 @@ def drop_repeated(docs: DataFrame, size: int = 400) -> DataFrame:
     Every place of a repeated passage is removed, also two in one document; matches never reach
     from one document into the next. Also adds ``n_removed`` (bytes) and ``n_spans`` (removed runs).
     ``kept`` replaces the text, which it may cut inside a character. A missing text counts as empty.
+    Rows that share an id are documents of their own; an empty table gives no rows.
     """
     spans = repeated_spans(docs, size).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))

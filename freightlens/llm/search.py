@@ -111,7 +111,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int =
     """The ``k`` best inner products of every query: ``query_id, query_row, rank, vec_id, score``.
 
     Both frames have ``vec_id`` and an integer ``vector``; a query never meets rows of its own id,
-    nor vectors of another length. ``query_row`` tells apart queries that share an id. Ties go to
+    nor vectors of another length. With fewer than ``k`` candidates it gets all; empty tables give no rows. ``query_row`` tells apart queries that share an id. Ties go to
     the smaller ``vec_id``. Vectors are dealt into shards and queries into blocks of bounded size;
     each pair of them is one task's work. The search of a first shard gives every query its kth
     score so far, under which the boxes of the other shards needn't be opened.
