@@ -2,10 +2,11 @@
 
 Each window of that length belongs to the smallest hash among its shorter grams, which equal
 windows share wherever they stand. Neighbouring windows of one owner form a run. Runs that are
-equal as a whole are settled by counting. What is left is sorted by suffix: a window is the
-prefix of a suffix, compared by polynomial prefix hashes, and neighbours in that order that agree
-over the full length are compared byte by byte. Where one owner has too many bytes for one task, as
-with a passage in a large share of the texts, the digests of its single windows are counted instead.
+equal as a whole are settled by counting their digests. What is left goes through a suffix merge
+sort: binary search over polynomial prefix hashes finds the common extension of two suffixes, the
+byte after it decides, and bytes confirm every match. Where one owner has too many bytes for one
+task, as with a passage in a large share of the texts, its runs are cut into single windows, which
+are then counted like whole runs.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(size: int):
-    """Runs of windows with one owner: per text, lists of ``key`` (the owner), ``whole`` (hash of the run's bytes), ``start`` and ``stop``."""
+    """Runs of windows with one owner: per text, lists of ``key`` (the owner), ``whole`` (digest of the run's bytes), ``start`` and ``stop``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +76,9 @@ def _runs(size: int):
                 starts, ends, again = (x[inside[starts]] for x in (starts, ends, again))
                 of = row[starts]
                 offsets = pa.array(np.searchsorted(of, np.arange(part.num_rows + 1)), pa.int32())
-                lists = [owner[starts].view(np.int64), hashes.of(starts, ends - starts).view(np.int64),
+                raw = data.tobytes()
+                whole = [blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist())]
+                lists = [owner[starts].view(np.int64), np.frombuffer(b"".join(whole), np.int64),
                          (starts - bounds[of]).astype(np.int32), (ends - bounds[of]).astype(np.int32), again]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
@@ -116,27 +119,93 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def repeated_windows(data: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """Positions whose next ``size`` bytes, within their text, also start at another position."""
-    counts = np.maximum(np.diff(bounds) - size + 1, 0)
-    position = np.arange(counts.sum()) + np.repeat(bounds[:-1] - (np.cumsum(counts) - counts), counts)
-    prefix = PrefixHashes(data).of(position, size)
-    order = np.argsort(prefix, kind="stable")
-    same = prefix[order[1:]] == prefix[order[:-1]]
-    left, right = position[order[:-1][same]], position[order[1:][same]]
-    # Pairs that follow each other in both places are one common extension, compared once.
-    by_place = np.lexsort((right, left))
-    left, right = left[by_place], right[by_place]
-    breaks = np.flatnonzero((np.diff(left) != 1) | (np.diff(right) != 1)) + 1
+def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many bytes the stretches at ``a`` and ``b`` share, ``most`` at the utmost, by binary search over prefix hashes."""
+    low, high = np.where(hashes.of(a, most) == hashes.of(b, most), most, 0), most.copy()
+    while len(live := np.flatnonzero(low < high)):
+        middle = (low[live] + high[live] + 1) // 2
+        same = hashes.of(a[live], middle) == hashes.of(b[live], middle)
+        low[live[same]], high[live[~same]] = middle[same], middle[~same] - 1
+    return low
+
+
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: PrefixHashes) -> np.ndarray:
+    """The order of the suffixes at ``starts``, cut to ``lengths``, by their bytes: a merge sort, ties in the given order.
+
+    Two suffixes compare by the byte after their common extension. The finished order is checked
+    against the bytes; if equal hashes of different bytes have misled it, the bytes are sorted themselves.
+    """
+    n = len(starts)
+
+    def compare(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether suffix ``a`` is greater than ``b``, and their common extension."""
+        shared = common_extension(hashes, starts[a], starts[b], np.minimum(lengths[a], lengths[b]))
+        byte = lambda x: np.where(shared < lengths[x], data[np.minimum(starts[x] + shared, len(data) - 1)].astype(np.int16), -1)
+        return byte(a) > byte(b), shared
+
+    order, width = np.arange(n), 1
+    while width < n:
+        # Two sorted runs that already follow each other stay as they are.
+        second = np.arange(width, n, 2 * width)
+        unsorted = np.zeros(-(-n // (2 * width)), bool)
+        unsorted[:len(second)] = compare(order[second - 1], order[second])[0]
+        slot = np.flatnonzero(np.repeat(unsorted, 2 * width)[:n])
+        run = slot // width
+        first = np.minimum((run ^ 1) * width, n)
+        low, high = first.copy(), np.minimum(first + width, n)
+        while len(live := np.flatnonzero(low < high)):  # how many of the other run go before this suffix
+            middle = (low[live] + high[live]) // 2
+            mine, other, is_first = order[slot[live]], order[middle], run[live] % 2 == 0
+            before = np.where(is_first, compare(mine, other)[0], ~compare(other, mine)[0])
+            low[live[before]], high[live[~before]] = middle[before] + 1, middle[~before]
+        merged = order.copy()
+        merged[run // 2 * 2 * width + slot - run * width + low - first] = order[slot]
+        order, width = merged, 2 * width
+
+    raw = data.tobytes()
+    greater, shared = compare(order[:-1], order[1:])
+    pairs = zip(starts[order[:-1]].tolist(), starts[order[1:]].tolist(), shared.tolist())
+    if greater.any() or any(raw[a:a + m] != raw[b:b + m] for a, b, m in pairs):
+        stop = starts + lengths
+        order = np.array(sorted(range(n), key=lambda i: raw[starts[i]:stop[i]]), np.int64)
+    return order
+
+
+def repeated_windows(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """Positions whose next ``size`` bytes, within their run, also start at another position.
+
+    ``bounds`` are those of the runs, ``owners`` the hashes of the grams that own them. Equal
+    windows have the first place of that gram at the same distance, so the suffixes from all these
+    places are sorted, and then grow to the left byte by byte: their order by one more byte is
+    that byte's, then the order they had.
+    """
+    hashes = PrefixHashes(data)
+    row = np.repeat(np.arange(len(owners)), np.diff(bounds))
+    grams = hashes.of(np.arange(max(len(data) - GRAM + 1, 0)), GRAM)
+    place = np.flatnonzero((grams == owners[row[:len(grams)]]) & (np.arange(len(grams)) + GRAM <= bounds[1:][row[:len(grams)]]))
+    of = row[place]
+    follows = np.concatenate(([False], of[1:] == of[:-1]))
+    earliest = np.where(follows, np.roll(place, 1) + 1, bounds[of])  # a window before that has an earlier place of the gram
+    end = bounds[of + 1]
+    order = sort_suffixes(data, place, np.minimum(end - place, size), hashes)
     found, raw = np.zeros(len(data), bool), data.tobytes()
-    for s, e in zip(np.concatenate(([0], breaks)), np.append(breaks, len(left))) if len(left) else ():
-        length = int(e - s) + size - 1
-        a, b = int(left[s]), int(right[s])
-        if raw[a:a + length] == raw[b:b + length]:
-            found[a:a + e - s] = found[b:b + e - s] = True
-        else:  # equal hashes of different bytes
-            for a, b in zip(left[s:e].tolist(), right[s:e].tolist()):
-                found[[a, b]] |= raw[a:a + size] == raw[b:b + size]
+    partner = np.full(len(place), -1)
+    for back in range(size - GRAM + 1):
+        order = order[place[order] - back >= earliest[order]]
+        if back:
+            order = order[np.argsort(data[place[order] - back], kind="stable")]
+        whole = order[place[order] - back + size <= end[order]]
+        at = place[whole] - back
+        equal = np.flatnonzero(hashes.of(at[1:], size) == hashes.of(at[:-1], size))
+        left, right = whole[equal], whole[equal + 1]
+        # A pair that was equal one byte further right needs only its new byte compared.
+        known = (partner[left] == right) & (data[at[equal]] == data[at[equal + 1]])
+        for k in np.flatnonzero(~known).tolist():
+            a, b = int(at[equal[k]]), int(at[equal[k] + 1])
+            known[k] = raw[a:a + size] == raw[b:b + size]
+        partner[:] = -1
+        partner[left[known]] = right[known]
+        found[at[equal[known]]] = found[at[equal[known] + 1]] = True
     return np.flatnonzero(found)
 
 
@@ -148,7 +217,7 @@ def _sorted_windows(size: int):
             bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
             bounds = bounds - bounds[0]
-            at = repeated_windows(data, bounds, size)
+            at = repeated_windows(data, bounds, block["key"].to_numpy().view(np.uint64), size)
             row = np.searchsorted(bounds, at, "right") - 1
             opens = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (np.diff(row) != 0)))) if len(at) else np.zeros(0, np.int64)
             closes = np.append(opens[1:], len(at)) - 1 if len(at) else opens

@@ -2,7 +2,10 @@ import hashlib
 import random
 from collections import defaultdict
 
-from freightlens.llm.passages import drop_repeated, repeated_passages, repeated_spans
+import numpy as np
+import pytest
+
+from freightlens.llm.passages import GRAM, PrefixHashes, drop_repeated, repeated_passages, repeated_spans, repeated_windows, sort_suffixes
 
 from tests.llm.rows import frame, prose
 
@@ -41,6 +44,54 @@ def test_same_bytes_as_a_walk_over_all_windows(spark):
     assert [i for i in range(len(texts)) if got[i] != want[i]] == []
 
 
+class FewHashes(PrefixHashes):
+    """Only four hashes for all stretches, so most that are equal belong to different bytes."""
+
+    def of(self, start, length):
+        return super().of(start, length) % np.uint64(4)
+
+
+@pytest.mark.parametrize("kind", [PrefixHashes, FewHashes])
+def test_suffixes_sort_by_their_bytes_also_with_colliding_hashes(kind):
+    rng = random.Random(3)
+    text = "".join(rng.choice("ab") for _ in range(700)).encode() + b"abab" * 90 + bytes([255, 0] * 20)
+    data, starts = np.frombuffer(text, np.uint8), np.array(rng.sample(range(len(text)), 501))
+    lengths = np.minimum(len(text) - starts, 60)
+    order = sort_suffixes(data, starts, lengths, kind(data))
+    assert order.tolist() == sorted(range(501), key=lambda i: text[starts[i]:starts[i] + lengths[i]])
+
+
+@pytest.mark.parametrize("kind", [PrefixHashes, FewHashes])
+def test_windows_around_one_gram_also_with_colliding_hashes(kind, monkeypatch):
+    monkeypatch.setattr("freightlens.llm.passages.PrefixHashes", kind)
+    rng = random.Random(4)
+    passage = prose(rng, 60)[:420].encode()
+    noise = lambda n: bytes(rng.randrange(97, 123) for _ in range(n))
+    runs = []
+    for _ in range(70):
+        left, right = rng.randrange(160), rng.randrange(260, 421)
+        runs.append(noise(rng.choice([0, left])) + passage[left:right] + noise(rng.choice([0, 420 - right])))
+    runs += [passage, passage[10:], b"z" + passage]
+    data, bounds = np.frombuffer(b"".join(runs), np.uint8), np.cumsum([0, *map(len, runs)])
+    owner = kind(np.frombuffer(passage, np.uint8)).of(np.array([160]), GRAM)
+    at = repeated_windows(data, bounds, np.repeat(owner, len(runs)), 300)
+    places = defaultdict(list)
+    for first, run in zip(bounds.tolist(), runs):
+        for k in range(len(run) - 299):
+            if passage[160:260] in run[k:k + 300]:
+                places[run[k:k + 300]].append(first + k)
+    want = {x for found in places.values() if len(found) > 1 for x in found}
+    assert want and want <= set(at.tolist()) and all(len(places.get(bytes(data[k:k + 300]), [0, 0])) > 1 for k in at.tolist())
+
+
+def test_a_text_of_several_megabytes(spark):
+    rng = random.Random(12)
+    long = "".join(f"{rng.getrandbits(64):x} " for _ in range(200_000))
+    texts = [long, "own start " + long[1_500_000:1_500_700] + " own end", long[-5000:] + long[:399]]
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in drop_repeated(frame(spark, texts)).collect()}
+    assert len(long) > 3 << 20 and got == {0: (5700, 2), 1: (700, 1), 2: (5000, 1)}
+
+
 def test_a_passage_with_many_surroundings_does_not_need_one_task(spark):
     rng = random.Random(9)
     passage = prose(rng, 120)
