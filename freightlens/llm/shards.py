@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,21 +14,28 @@ from freightlens.llm.tables import documents, pack, unpack
 from freightlens.session import new_work_path
 
 ROWS_OUT = 2000
+ROW_BYTES = 64  # counted for a row besides its text
 
 
 def _shuffled(seed: int, block_bytes: int):
     """Fisher-Yates over a bucket. ``place`` numbers its rows from 0.
 
-    A bucket that outgrows its size, which takes one row repeated in full, goes block by block.
+    A bucket that outgrows its size, which takes one row repeated in full, goes block by block. A
+    block ends with the row that fills it, however the rows arrive.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.RecordBatch] = []
+        room = block_bytes
         for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) > block_bytes:
-                yield pa.Table.from_batches(held)
-                held = []
+            filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES)
+            start = done = 0
+            while (end := int(np.searchsorted(filled, done + room)) + 1) <= len(filled):
+                yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
+                held, room, start, done = [], block_bytes, end, int(filled[end - 1])
+            if start < len(filled):
+                held.append(batch.slice(start))
+                room -= int(filled[-1]) - done
         if held:
             yield pa.Table.from_batches(held)
 

@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 from freightlens.llm.shards import document_shards, shuffled_shards
@@ -21,6 +22,17 @@ def test_all_rows_in_even_gapless_shards_in_the_same_random_order_each_time(spar
     assert [r[1] for r in runs[0]] == [i for s in range(16) for i in range(counts[s])]
 
 
+def test_a_crowded_bucket_has_one_order_whatever_the_batches(spark):
+    copies = frame(spark, [f"text {i}" for i in range(300)] + ["copy " * 40] * 400, [*range(300), *[7] * 400])
+    name, runs = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(name)
+    for rows in ("7", "10000"):
+        spark.conf.set(name, rows)
+        runs.append(layout(shuffled_shards(copies, 4, bucket_bytes=30_000).collect()))
+    spark.conf.set(name, before)
+    assert runs[0] == runs[1] and len(runs[0]) == 700
+
+
 def test_order_is_random(spark):
     got = layout(shuffled_shards(frame(spark, ["t"] * 4000), 4, bucket_bytes=500).collect())
     order = [int(r[2]) for r in got]
@@ -38,4 +50,6 @@ def test_fewer_rows_than_shards_and_clashing_columns(spark):
 
 def test_documents_table(spark, sf_dir):
     rows = document_shards(spark, sf_dir).collect()
+    texts = {d.doc_id: (d.text or "").encode() for d in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
     assert len(rows) == 1000 and {r.law for r in rows} == {"rows"} and {r.grown_shard for r in rows} == {None}
