@@ -39,8 +39,12 @@ class PrefixHashes:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_CODES[data] * powers(len(data)), out=self.sums[1:])
 
+    def plain(self, start: np.ndarray, length) -> np.ndarray:
+        """Enough to tell whether stretches are equal; ``of`` also spreads the values evenly."""
+        return (self.sums[start + length] - self.sums[start]) * self.shift[start]
+
     def of(self, start: np.ndarray, length) -> np.ndarray:
-        return mix((self.sums[start + length] - self.sums[start]) * self.shift[start])
+        return mix(self.plain(start, length))
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,60 +125,66 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     """How many bytes the stretches at ``a`` and ``b`` share, ``most`` at the utmost, by binary search over prefix hashes."""
-    low, high = np.where(hashes.of(a, most) == hashes.of(b, most), most, 0), most.copy()
+    low, high = np.where(hashes.plain(a, most) == hashes.plain(b, most), most, 0), most.copy()
     while len(live := np.flatnonzero(low < high)):
         middle = (low[live] + high[live] + 1) // 2
-        same = hashes.of(a[live], middle) == hashes.of(b[live], middle)
+        same = hashes.plain(a[live], middle) == hashes.plain(b[live], middle)
         low[live[same]], high[live[~same]] = middle[same], middle[~same] - 1
     return low
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: PrefixHashes) -> np.ndarray:
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: PrefixHashes, groups: np.ndarray) -> np.ndarray:
     """The order of the suffixes at ``starts``, cut to ``lengths``, by their bytes: a merge sort, ties in the given order.
 
+    The suffixes come by group, and only those of one group are compared by their bytes.
+
     Two suffixes compare by the byte after their common extension. The finished order is checked
     against the bytes; if equal hashes of different bytes have misled it, the bytes are sorted themselves.
     """
     n = len(starts)
 
     def compare(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether suffix ``a`` is greater than ``b``, and their common extension."""
-        shared = common_extension(hashes, starts[a], starts[b], np.minimum(lengths[a], lengths[b]))
-        byte = lambda x: np.where(shared < lengths[x], data[np.minimum(starts[x] + shared, len(data) - 1)].astype(np.int16), -1)
-        return byte(a) > byte(b), shared
+        """Above 0 where suffix ``a`` is greater than ``b``, below where it is less, else 0; and their common extension."""
+        sign, shared = np.where(groups[a] > groups[b], 1, -1), np.zeros(len(a), np.int64)
+        near = np.flatnonzero(groups[a] == groups[b])
+        a, b = a[near], b[near]
+        common = common_extension(hashes, starts[a], starts[b], np.minimum(lengths[a], lengths[b]))
+        byte = lambda x: np.where(common < lengths[x], data[np.minimum(starts[x] + common, len(data) - 1)].astype(np.int16), -1)
+        sign[near], shared[near] = byte(a) - byte(b), common
+        return sign, shared
 
     order, width = np.arange(n), 1
     while width < n:
         # Two sorted runs that already follow each other stay as they are.
         second = np.arange(width, n, 2 * width)
         unsorted = np.zeros(-(-n // (2 * width)), bool)
-        unsorted[:len(second)] = compare(order[second - 1], order[second])[0]
+        unsorted[:len(second)] = compare(order[second - 1], order[second])[0] > 0
         slot = np.flatnonzero(np.repeat(unsorted, 2 * width)[:n])
         run = slot // width
         first = np.minimum((run ^ 1) * width, n)
         low, high = first.copy(), np.minimum(first + width, n)
         while len(live := np.flatnonzero(low < high)):  # how many of the other run go before this suffix
             middle = (low[live] + high[live]) // 2
-            mine, other, is_first = order[slot[live]], order[middle], run[live] % 2 == 0
-            before = np.where(is_first, compare(mine, other)[0], ~compare(other, mine)[0])
+            sign = compare(order[slot[live]], order[middle])[0]
+            before = np.where(run[live] % 2 == 0, sign > 0, sign >= 0)  # the first run's suffix goes first if equal
             low[live[before]], high[live[~before]] = middle[before] + 1, middle[~before]
         merged = order.copy()
         merged[run // 2 * 2 * width + slot - run * width + low - first] = order[slot]
         order, width = merged, 2 * width
 
     raw = data.tobytes()
-    greater, shared = compare(order[:-1], order[1:])
+    sign, shared = compare(order[:-1], order[1:])
     pairs = zip(starts[order[:-1]].tolist(), starts[order[1:]].tolist(), shared.tolist())
-    if greater.any() or any(raw[a:a + m] != raw[b:b + m] for a, b, m in pairs):
+    if (sign > 0).any() or any(raw[a:a + m] != raw[b:b + m] for a, b, m in pairs):
         stop = starts + lengths
-        order = np.array(sorted(range(n), key=lambda i: raw[starts[i]:stop[i]]), np.int64)
+        order = np.array(sorted(range(n), key=lambda i: (groups[i], raw[starts[i]:stop[i]])), np.int64)
     return order
 
 
 def repeated_windows(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     """Positions whose next ``size`` bytes, within their run, also start at another position.
 
-    ``bounds`` are those of the runs, ``owners`` the hashes of the grams that own them. Equal
+    ``bounds`` are those of the runs, ``owners`` the hashes of the grams that own them, one owner's runs together. Equal
     windows have the first place of that gram at the same distance, so the suffixes from all these
     places are sorted, and then grow to the left byte by byte: their order by one more byte is
     that byte's, then the order they had.
@@ -187,7 +197,7 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, s
     follows = np.concatenate(([False], of[1:] == of[:-1]))
     earliest = np.where(follows, np.roll(place, 1) + 1, bounds[of])  # a window before that has an earlier place of the gram
     end = bounds[of + 1]
-    order = sort_suffixes(data, place, np.minimum(end - place, size), hashes)
+    order = sort_suffixes(data, place, np.minimum(end - place, size), hashes, owners.view(np.int64)[of])
     found, raw = np.zeros(len(data), bool), data.tobytes()
     partner = np.full(len(place), -1)
     for back in range(size - GRAM + 1):
@@ -196,7 +206,8 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, s
             order = order[np.argsort(data[place[order] - back], kind="stable")]
         whole = order[place[order] - back + size <= end[order]]
         at = place[whole] - back
-        equal = np.flatnonzero(hashes.of(at[1:], size) == hashes.of(at[:-1], size))
+        prefix = hashes.plain(at, size)
+        equal = np.flatnonzero(prefix[1:] == prefix[:-1])
         left, right = whole[equal], whole[equal + 1]
         # A pair that was equal one byte further right needs only its new byte compared.
         known = (partner[left] == right) & (data[at[equal]] == data[at[equal + 1]])

@@ -47,8 +47,8 @@ def test_same_bytes_as_a_walk_over_all_windows(spark):
 class FewHashes(PrefixHashes):
     """Only four hashes for all stretches, so most that are equal belong to different bytes."""
 
-    def of(self, start, length):
-        return super().of(start, length) % np.uint64(4)
+    def plain(self, start, length):
+        return super().plain(start, length) % np.uint64(4)
 
 
 @pytest.mark.parametrize("kind", [PrefixHashes, FewHashes])
@@ -57,8 +57,9 @@ def test_suffixes_sort_by_their_bytes_also_with_colliding_hashes(kind):
     text = "".join(rng.choice("ab") for _ in range(700)).encode() + b"abab" * 90 + bytes([255, 0] * 20)
     data, starts = np.frombuffer(text, np.uint8), np.array(rng.sample(range(len(text)), 501))
     lengths = np.minimum(len(text) - starts, 60)
-    order = sort_suffixes(data, starts, lengths, kind(data))
-    assert order.tolist() == sorted(range(501), key=lambda i: text[starts[i]:starts[i] + lengths[i]])
+    groups = np.repeat([1, 2, 3], [100, 1, 400])
+    order = sort_suffixes(data, starts, lengths, kind(data), groups)
+    assert order.tolist() == sorted(range(501), key=lambda i: (groups[i], text[starts[i]:starts[i] + lengths[i]]))
 
 
 @pytest.mark.parametrize("kind", [PrefixHashes, FewHashes])
